@@ -55,17 +55,20 @@ def json_probe(text: Column | str) -> Column:
     Spark's JSON reader stops after the first complete value and ignores what
     follows, so it accepts ``{"a":1} x``. Wrapping the text in an array with a
     hash of the text as the last element proves that the reader consumed exactly
-    one value: any trailing text breaks the array or shifts the hash. Element 0
-    is the value re-serialized by the reader (objects compact, bare NaN quoted).
+    one value: any trailing text breaks the array or shifts the hash. The result
+    is a struct of the parsed array and the hash; see ``probe_ok`` and
+    ``probe_canonical``.
     """
     text = _col(text)
     digest = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
     parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    return F.struct(
-        ((F.size(parsed) == 2) & (F.element_at(parsed, 2) == digest)).alias("ok"),
-        F.element_at(parsed, 1).alias("canonical"),
-    )
+    return F.struct(parsed.alias("items"), digest.alias("digest"))
+
+
+def probe_canonical(probe: Column) -> Column:
+    """The probed value as the reader re-serializes it (objects compact, bare NaN quoted)."""
+    return F.element_at(probe["items"], 1)
 
 
 def probe_is_json(probe: Column, text: Column | str) -> Column:
@@ -75,11 +78,13 @@ def probe_is_json(probe: Column, text: Column | str) -> Column:
     Spark's reader also allows; only NaN, Infinity and -Infinity are JSON to Python.
     """
     text = _col(text)
+    items = probe["items"]
+    whole = (F.size(items) == 2) & (F.element_at(items, 2) == probe["digest"])
     extra_tokens = F.when(
         text.rlike(_EXTRA_NON_FINITE),
         F.regexp_replace(text, _STRING_LITERAL, '""').rlike(_EXTRA_NON_FINITE),
     ).otherwise(F.lit(False))
-    return F.coalesce(probe["ok"], F.lit(False)) & ~extra_tokens
+    return F.coalesce(whole, F.lit(False)) & ~extra_tokens
 
 
 def starts_object(text: Column | str) -> Column:
@@ -102,7 +107,7 @@ def json_value_key(probe: Column) -> Column:
     so the variant parser accepts it; a value it still refuses (repeated keys)
     keeps the reader's text.
     """
-    canonical = probe["canonical"]
+    canonical = probe_canonical(probe)
     return F.coalesce(F.to_json(F.try_parse_json(canonical)), canonical)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.payload import decode_utf8, typed_fields
-from ..functions.text import (is_blank, json_probe, normalize_json, probe_is_json, starts_object,
+from ..functions.text import (is_blank, json_probe, normalize_json, probe_canonical, probe_is_json, starts_object,
                               strip_json_whitespace, strip_line)
 from ..functions.time import SOURCE_OFFSET
 from ..schema import POSITION_COLUMNS, FieldSpec
@@ -22,6 +22,19 @@ from ..schema import POSITION_COLUMNS, FieldSpec
 _INTERNAL = ("_text", "_probe", "_is_json", "_is_object", "_raw", "_bad_number", "_bad_time")
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed once per row, behind a one-row generator.
+
+    Catalyst substitutes a projected expression wherever a later filter or
+    projection refers to it, so a filter on the outcome would copy the whole JSON
+    parse into the predicate (and split the struct parse into one parse per
+    field). Producing the columns with ``inline(array(struct(...)))`` makes them
+    opaque attributes: each is evaluated once, and filters on them stay above.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(packed)))
+
+
 def assess_json_text(df: DataFrame, text: str, spec: FieldSpec, offset: str = SOURCE_OFFSET,
                      with_keys: bool = False) -> DataFrame:
     """Add the JSON checks and the typed reading for a column of cleaned text.
@@ -31,13 +44,14 @@ def assess_json_text(df: DataFrame, text: str, spec: FieldSpec, offset: str = SO
     object's top-level keys (repeats kept). Each check is computed once in its own
     projection so the JSON text is parsed twice per row at most.
     """
-    step = df.withColumn("_probe", json_probe(F.col(text)))
+    step = with_computed(df, _probe=json_probe(F.col(text)))
     step = step.withColumn("_is_json", probe_is_json(F.col("_probe"), F.col(text)))
     step = step.withColumn("_is_object", F.col("_is_json") & starts_object(F.col(text)))
-    canonical = F.col("_probe.canonical")
-    step = step.withColumn("_raw", F.when(F.col("_is_object"), F.from_json(canonical, spec.raw_struct())))
+    step = step.withColumn("_canonical", probe_canonical(F.col("_probe")))
+    parsed = {"_raw": F.when(F.col("_is_object"), F.from_json(F.col("_canonical"), spec.raw_struct()))}
     if with_keys:
-        step = step.withColumn("_keys", F.when(F.col("_is_object"), F.json_object_keys(canonical)))
+        parsed["_keys"] = F.when(F.col("_is_object"), F.json_object_keys(F.col("_canonical")))
+    step = with_computed(step, **parsed).drop("_probe", "_canonical")
     typed, bad_number, bad_time = typed_fields(F.col("_raw"), spec, offset)
     keep = [c for c in step.columns if c not in spec.columns]
     return step.select(*keep, *typed, bad_number.alias("_bad_number"), bad_time.alias("_bad_time"))
@@ -67,8 +81,9 @@ def classify_messages(messages: DataFrame, spec: FieldSpec, offset: str = SOURCE
                .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
                .otherwise(F.coalesce(_reading_outcome("invalid_json"), F.lit("stored"))))
     extra = ["_keys"] if with_keys else []
-    return df.select(*[c for c in df.columns if c not in _INTERNAL and c not in extra],
-                     outcome.alias("outcome"), *extra)
+    keep = [c for c in df.columns if c not in _INTERNAL and c not in extra]
+    return with_computed(df.select(*keep, *extra, "_is_json", "_is_object", "_bad_number", "_bad_time", "_text"),
+                         outcome=outcome).drop(*_INTERNAL)
 
 
 def stored_readings(classified: DataFrame, spec: FieldSpec) -> DataFrame:
@@ -90,14 +105,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text) and ``value`` (the re-serialized JSON text, set for published lines).
     """
     df = lines.withColumn("clean", strip_line("line"))
-    df = df.withColumn("_probe", json_probe(F.col("clean")))
+    df = with_computed(df, _probe=json_probe(F.col("clean")))
     df = df.withColumn("_is_json", probe_is_json(F.col("_probe"), F.col("clean")))
     publish = (F.when(is_blank("clean"), F.lit("blank"))
                .when(~F.col("_is_json"), F.lit("invalid_json"))
                .otherwise(F.lit("published")))
+    df = with_computed(df, publish_outcome=publish)
     return df.select(*lines.columns, (F.col("clean") != F.col("line")).alias("had_padding"), "clean",
-                     publish.alias("publish_outcome"),
-                     F.when(publish == "published", normalize_json(F.col("clean"))).alias("value"))
+                     "publish_outcome", "_probe",
+                     F.when(F.col("publish_outcome") == "published", normalize_json(F.col("clean"))).alias("value"))
 
 
 def classify_lines_for_load(lines: DataFrame, spec: FieldSpec, offset: str = SOURCE_OFFSET,
@@ -111,6 +127,4 @@ def classify_lines_for_load(lines: DataFrame, spec: FieldSpec, offset: str = SOU
     df = assess_json_text(df, "clean", spec, offset, with_keys)
     status = F.when(is_blank("clean"), F.lit("blank")).otherwise(
         F.coalesce(_reading_outcome("invalid_json"), F.lit("ok")))
-    extra = ["_keys"] if with_keys else []
-    return df.select(*[c for c in df.columns if c not in _INTERNAL and c not in extra],
-                     status.alias("status"), *extra)
+    return with_computed(df, status=status).drop(*_INTERNAL)

@@ -93,8 +93,8 @@ def append_new_positions_parquet(batch: DataFrame, target: str, staging: str,
     if folder_exists(spark, target):
         present = spark.read.parquet(target).select(*keys)
         # Restrict the comparison to partitions the batch touches.
-        ranges = staged.groupBy("topic", "partition").agg()
-        present = present.join(ranges, ["topic", "partition"], "left_semi")
+        touched = staged.select("topic", "partition").distinct()
+        present = present.join(touched, ["topic", "partition"], "left_semi")
         staged = staged.join(present, keys, "left_anti")
     staged.dropDuplicates(keys).write.mode("append").parquet(target)
 
