@@ -52,7 +52,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, n
                   bucket: str = "_bucket") -> DataFrame:
     """Add ``name``: how many rows up to and including this one (in key order) have ``flag`` true."""
     within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    flag_int = F.col(flag).cast("long")
+    flag_int = F.coalesce(F.col(flag).cast("long"), F.lit(0).cast("long"))
     out = df.withColumn("_local", F.sum(flag_int).over(within))
     per_bucket = df.groupBy(*keys, bucket).agg(F.sum(flag_int).alias("_bucket_flags"))
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
