@@ -20,6 +20,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing and validating payloads is CPU-bound; a table stored as a few large
+    row groups would otherwise be parsed by a few tasks. Large inputs already
+    have more splits than cores and are left as they are.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Tables:
     """Lazy access to the ingestion tables kept in one folder.
 
@@ -41,11 +54,11 @@ class Tables:
 
     @property
     def turbine_log(self) -> DataFrame:
-        return self.read(TURBINE_LOG)
+        return spread(self.read(TURBINE_LOG))
 
     @property
     def topic_messages(self) -> DataFrame:
-        return self.read(TOPIC_MESSAGES)
+        return spread(self.read(TOPIC_MESSAGES))
 
     @property
     def stored_readings(self) -> DataFrame:
