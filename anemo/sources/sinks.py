@@ -108,12 +108,14 @@ def append_new_positions_jdbc(batch: DataFrame, url: str, table: str, staging_ta
     """
     props = dict(properties or {})
     batch.write.mode("overwrite").jdbc(url, staging_table, properties=props)
+    # Creates the target with the batch's columns the first time; adds no rows.
+    batch.limit(0).write.mode("append").jdbc(url, table, properties=props)
     spark = batch.sparkSession
     cols = ", ".join(f'"{c}"' for c in batch.columns)
     statement = (
         f'INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging_table} s WHERE NOT EXISTS '
-        f'(SELECT 1 FROM {table} t WHERE t."topic" = s."topic" AND t."partition" = s."partition" '
-        f'AND t."offset" = s."offset")')
+        f'(SELECT 1 FROM {table} t WHERE CAST(t."topic" AS VARCHAR(255)) = CAST(s."topic" AS VARCHAR(255)) '
+        f'AND t."partition" = s."partition" AND t."offset" = s."offset")')
     jvm = spark.sparkContext._jvm
     java_props = jvm.java.util.Properties()
     for k, v in props.items():
