@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ def wire_record(spec: FieldSpec, offset: str = SOURCE_OFFSET) -> Column:
         else:
             value = c
         parts.append(value.alias(f.wire_key))
-    return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+    # Spark quotes non-finite numbers; wire records carry them bare, as Python's json does.
+    keys = "|".join(re.escape(f.wire_key) for f in spec.measures)
+    return F.regexp_replace(text, f'"({keys})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
 
 
 def number_text(c: Column | str) -> Column:

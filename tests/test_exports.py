@@ -1,6 +1,7 @@
 """Exports and re-encoding of the readings table."""
 
 import csv
+import json
 import io
 import math
 import os
@@ -72,3 +73,17 @@ def test_encoded_lines_load_back_to_the_rows(spark, small):
 def test_parquet_by_day_reads_back_whole_table(spark, odd, scratch):
     out = exports.export_parquet_by_day(spark, odd, out_dir=scratch)
     assert out.agg(F.sum("readings")).first()[0] == Tables(spark, odd).stored_readings.count()
+
+
+def test_non_finite_measures_are_bare_tokens(spark):
+    from anemo.functions.encode import wire_record
+    from anemo.schema import FieldSpec
+
+    spec = FieldSpec.default()
+    row = {c: None for c in spec.columns}
+    row.update(turbine_id="NaN", power=float("nan"), wind_speed=float("inf"), hub_speed=float("nan"))
+    df = spark.createDataFrame([tuple(row[c] for c in spec.columns)], spec.reading_struct())
+    line = df.select(wire_record(spec).alias("l")).first().l
+    obj = json.loads(line)
+    assert obj["Turbine_ID"] == "NaN" and math.isnan(obj["Power"]) and obj["Wind_Speed"] == float("inf")
+    assert obj["Hub_Speed"] is None and obj["Timestamp"] is None
