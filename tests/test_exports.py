@@ -27,11 +27,13 @@ def _py_number(v):
 
 def test_csv_lines_follow_the_export_format(spark, odd):
     tables = Tables(spark, odd)
-    lines = {r.id: r.line for r in exports.export_lines(tables.stored_readings).collect()}
-    for row in tables.stored_readings.collect():
+    readings = tables.stored_readings
+    columns = readings.columns
+    lines = {r.id: r.line for r in exports.export_lines(readings).collect()}
+    for row in readings.collect():
         fields = next(csv.reader(io.StringIO(lines[row.id])))
         assert fields[0] == str(row.id)
-        for name, text in zip(tables.stored_readings.columns[1:], fields[1:]):
+        for name, text in zip(columns[1:], fields[1:]):
             value = row[name]
             if value is None:
                 assert text == ""
