@@ -6,9 +6,8 @@ generation on the executors and serves batch and streaming input alike.
 
 from __future__ import annotations
 
-import json
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,35 +102,35 @@ def normalize_json(text: Column | str) -> Column:
     return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
-@F.pandas_udf(T.StringType())
-def _last_key_wins(texts: pd.Series) -> pd.Series:
-    """Re-serialize JSON texts with repeated keys collapsed, the last value winning.
-
-    Only texts the variant parser refuses reach it non-null; every other row is a
-    null, which Arrow carries as a bit.
-    """
-    def one(text):
-        if text is None:
-            return None
-        try:
-            return json.dumps(json.loads(text))
-        except ValueError:
-            return None
-    return texts.map(one)
-
-
 def json_value_key(probe: Column) -> Column:
     """A text that is equal for equal JSON values: sorted keys, one spelling per number.
 
     Built from the probe's re-serialized value, where bare NaN is already quoted,
-    so the variant parser accepts it. Objects with repeated keys, which the
-    variant parser refuses, are first collapsed with the last value winning, as
-    Python's json module reads them.
+    so the variant parser accepts it. Objects with repeated keys must keep the
+    last value, as Python's json module reads them: build the column inside
+    ``last_key_wins`` so the variant parser is resolved in that mode.
     """
     canonical = probe_canonical(probe)
-    direct = F.to_json(F.try_parse_json(canonical))
-    collapsed = _last_key_wins(F.when(direct.isNull(), canonical))
-    return F.coalesce(direct, F.to_json(F.try_parse_json(collapsed)), canonical)
+    return F.coalesce(F.to_json(F.try_parse_json(canonical)), canonical)
+
+
+@contextmanager
+def last_key_wins(spark):
+    """Resolve variant parsing in DataFrames built inside the block with repeated keys allowed, last wins.
+
+    The mode is fixed into the parse expression when the DataFrame is analyzed,
+    so the session setting is restored on leaving the block.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
 
 
 def value_hash(text: Column | str) -> Column:
