@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decode_utf8
 from ..functions.text import PY_WHITESPACE, value_hash
-from ..functions.time import SOURCE_OFFSET, seconds_between, utc_date, utc_hour
+from ..functions.time import MICROS_PER_DAY, SOURCE_OFFSET, seconds_between, utc_date, utc_hour
 from ..operators.classify import classify_messages, stored_readings
-from ..operators.sequence import running_max_before
+from ..operators.sequence import running_max_before, time_bucket, with_previous
 from ..schema import ENVELOPE_SCHEMA
 from ..session import work_dir
 from ..sources.sinks import folder_exists
@@ -90,11 +90,17 @@ def consumer_lag(spark: SparkSession, source: str) -> DataFrame:
 
 
 def offset_resets(spark: SparkSession, source: str) -> DataFrame:
-    """Commits that moved a group backwards on a partition, with how far."""
+    """Commits that moved a group backwards on a partition, with how far.
+
+    Each commit is compared with the one before it in (time, offset) order; the
+    scan runs per (group, partition, day) with the last commit of earlier days
+    carried in, so a long commit history is never sorted by one task.
+    """
     c = Tables(spark, source).committed_offsets.select(
         "group_id", "topic", "partition", "committed_at", "committed_offset").distinct()
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
-    c = c.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    c = c.withColumn("_bucket", time_bucket("committed_at", MICROS_PER_DAY))
+    c = with_previous(c, ["group_id", "topic", "partition"], ["committed_at", "committed_offset"],
+                      ["committed_offset"]).withColumnRenamed("prev_committed_offset", "previous_offset")
     return c.filter(F.col("committed_offset") < F.col("previous_offset")).select(
         "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_offset",
         (F.col("previous_offset") - F.col("committed_offset")).alias("rewound"))

@@ -33,10 +33,10 @@ def stream_log_text(spark: SparkSession, folder: str, max_files_per_trigger: int
     gateway, which is bounded in size. The empty piece after a final LF is not
     a line.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(F.col("_metadata.file_path").alias("log_file"), "value")
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("log_file"), "value")
     pieces = files.select("log_file", F.size(F.split("value", "\n")).alias("_n"),
                           F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
     pieces = pieces.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")))

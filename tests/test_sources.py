@@ -66,3 +66,20 @@ def test_jdbc_append_and_replay_safe_insert(spark, small):
     keyed = spark.read.jdbc(url, "READINGS_KEYED", properties=props)
     assert keyed.count() == 200
     assert keyed.select("topic", "partition", "offset").distinct().count() == 200
+
+
+def test_text_stream_numbers_lines_like_the_batch_reader(spark, scratch):
+    from anemo.sources.log import stream_log_text
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up log content with a CRLF line, a blank line and no final line end.
+    _write(os.path.join(landing, "a.jsonl"), b'{"Power": 1}\r\n\n{"Power": 2}\n{"Power": 3}')
+    _write(os.path.join(landing, "b.jsonl"), b'{"Power": 4}\n')
+    out = os.path.join(scratch, "out")
+    q = (stream_log_text(spark, landing).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(os.path.basename(r.log_file), r.line_no, r.line) for r in spark.read.parquet(out).collect()}
+    want = {(os.path.basename(r.log_file), r.line_no, r.line) for r in read_log_files(spark, landing).collect()}
+    assert got == want
