@@ -31,7 +31,8 @@ def decode_utf8(value: Column | str) -> Column:
 
 def measure_text(raw: Column | str) -> Column:
     """Undo the quoting of bare NaN and infinities so they read like their string forms."""
-    return F.regexp_replace(_col(raw), _QUOTED_NON_FINITE, "$1")
+    raw = _col(raw)
+    return F.when(raw.startswith('"'), F.regexp_replace(raw, _QUOTED_NON_FINITE, "$1")).otherwise(raw)
 
 
 def measure_ok(text: Column | str) -> Column:

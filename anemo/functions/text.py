@@ -51,6 +51,19 @@ def is_blank(stripped: Column | str) -> Column:
     return F.length(_col(stripped)) == 0
 
 
+def probe_digest(text: Column | str) -> Column:
+    return F.xxhash64(_col(text)).cast("string")
+
+
+def probe_input(text: Column | str, digest: Column) -> Column:
+    """``[<text>,"<digest>"]``: the text wrapped for ``probe_parse``."""
+    return F.concat(F.lit("["), _col(text), F.lit(',"'), digest, F.lit('"]'))
+
+
+def probe_parse(wrapped: Column) -> Column:
+    return F.from_json(wrapped, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+
+
 def json_probe(text: Column | str) -> Column:
     """Parse ``[<text>,"<hash of text>"]`` as an array of strings.
 
@@ -59,13 +72,10 @@ def json_probe(text: Column | str) -> Column:
     hash of the text as the last element proves that the reader consumed exactly
     one value: any trailing text breaks the array or shifts the hash. The result
     is a struct of the parsed array and the hash; see ``probe_ok`` and
-    ``probe_canonical``.
+    ``probe_canonical``. ``probe_columns`` computes the same in steps.
     """
-    text = _col(text)
-    digest = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    return F.struct(parsed.alias("items"), digest.alias("digest"))
+    digest = probe_digest(text)
+    return F.struct(probe_parse(probe_input(text, digest)).alias("items"), digest.alias("digest"))
 
 
 def probe_canonical(probe: Column) -> Column:
@@ -73,20 +83,49 @@ def probe_canonical(probe: Column) -> Column:
     return F.element_at(probe["items"], 1)
 
 
-def probe_is_json(probe: Column, text: Column | str) -> Column:
-    """True when the probed text is exactly one JSON value under Python's rules.
+def extra_non_finite(text: Column | str) -> Column:
+    """True when the text holds a bare ``+INF``, ``-INF``, ``+Infinity`` or signed NaN.
 
-    Rejects the bare ``+INF``, ``-INF``, ``+Infinity`` and signed NaN tokens that
-    Spark's reader also allows; only NaN, Infinity and -Infinity are JSON to Python.
+    Spark's reader accepts those tokens; to Python only NaN, Infinity and
+    -Infinity are JSON. A plain substring test comes first: almost no text holds
+    them, so the regular expressions run only on the few that might.
     """
     text = _col(text)
-    items = probe["items"]
-    whole = (F.size(items) == 2) & (F.element_at(items, 2) == probe["digest"])
-    extra_tokens = F.when(
-        text.rlike(_EXTRA_NON_FINITE),
+    maybe = text.contains("INF") | text.contains("+Inf") | text.contains("NaN")
+    return F.when(
+        maybe & text.rlike(_EXTRA_NON_FINITE),
         F.regexp_replace(text, _STRING_LITERAL, '""').rlike(_EXTRA_NON_FINITE),
     ).otherwise(F.lit(False))
-    return F.coalesce(whole, F.lit(False)) & ~extra_tokens
+
+
+def probe_is_json(probe: Column, text: Column | str) -> Column:
+    """True when the probed text is exactly one JSON value under Python's rules."""
+    items = probe["items"]
+    whole = (F.size(items) == 2) & (F.element_at(items, 2) == probe["digest"])
+    return F.coalesce(whole, F.lit(False)) & ~extra_non_finite(text)
+
+
+# Key of the marker object that follows an object text in ``object_probe_input``.
+MARKER_KEY = "__anemo_digest__"
+
+
+def object_probe_input(text: Column | str, digest: Column) -> Column:
+    """``[<object text>,{"<marker>":"<digest>"}]``: an object wrapped for ``object_probe_parse``."""
+    return F.concat(F.lit("["), _col(text), F.lit(',{"' + MARKER_KEY + '":"'), digest, F.lit('"}]'))
+
+
+def object_probe_parse(wrapped: Column, fields: T.StructType) -> Column:
+    """Parse a wrapped object straight into ``fields`` plus the marker: one parse checks and extracts.
+
+    Both elements are objects, so they share one struct type; the object's keys
+    outside ``fields`` are skipped, yet still checked for syntax by the reader.
+    """
+    element = T.StructType(list(fields.fields) + [T.StructField(MARKER_KEY, T.StringType(), True)])
+    return F.from_json(wrapped, T.ArrayType(element), {"allowSingleQuotes": "false"})
+
+
+def object_probe_whole(items: Column, digest: Column) -> Column:
+    return F.coalesce((F.size(items) == 2) & (F.element_at(items, 2)[MARKER_KEY] == digest), F.lit(False))
 
 
 def starts_object(text: Column | str) -> Column:

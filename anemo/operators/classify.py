@@ -12,16 +12,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.payload import decode_utf8, typed_fields
-from ..functions.text import (is_blank, json_probe, normalize_json, probe_canonical, probe_is_json, starts_object,
-                              strip_json_whitespace, strip_line)
+from ..functions.text import (extra_non_finite, is_blank, normalize_json, object_probe_input, object_probe_parse,
+                              object_probe_whole, probe_canonical, probe_digest, probe_input, probe_is_json,
+                              probe_parse, starts_object, strip_json_whitespace, strip_line)
 from ..functions.time import SOURCE_OFFSET
 from ..schema import POSITION_COLUMNS, FieldSpec
 
 _INTERNAL = ("_text", "_probe", "_is_json", "_is_object", "_raw", "_bad_number", "_bad_time")
 
 
+def with_probe(df: DataFrame, text: str, name: str = "_probe") -> DataFrame:
+    """Add the JSON probe of column ``text`` (see ``json_probe``), parsing once per row.
+
+    The hash and the wrapped text are computed in a generated-code projection;
+    only the parse itself sits behind the one-row generator.
+    """
+    step = df.withColumn("_digest", probe_digest(F.col(text)))
+    step = step.withColumn("_wrapped", probe_input(F.col(text), F.col("_digest")))
+    step = with_computed(step, _items=probe_parse(F.col("_wrapped")))
+    return step.withColumn(name, F.struct(F.col("_items").alias("items"), F.col("_digest").alias("digest"))).drop(
+        "_digest", "_wrapped", "_items")
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns computed once per row, behind a one-row generator.
 
@@ -35,23 +50,51 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*df.columns, F.inline(F.array(packed)))
 
 
+def with_parsed_object(df: DataFrame, text: str, fields: T.StructType) -> DataFrame:
+    """Add ``_is_json``, ``_is_object`` and ``_raw`` (the object's ``fields`` as text) in one parse.
+
+    An object text is wrapped with a marker object holding its hash and parsed
+    straight into ``fields``: the marker coming back as the second and last
+    element proves that the whole text was one object. Other texts (arrays,
+    scalars, garbage) take the array-of-strings probe. Either way each row is
+    parsed once; the hash and wrapping run in generated code before it.
+    """
+    is_obj = starts_object(F.col(text))
+    step = df.withColumn("_digest", probe_digest(F.col(text)))
+    step = step.withColumn("_wrapped", F.when(is_obj, object_probe_input(F.col(text), F.col("_digest")))
+                           .otherwise(probe_input(F.col(text), F.col("_digest"))))
+    step = with_computed(step,
+                         _obj_items=F.when(is_obj, object_probe_parse(F.col("_wrapped"), fields)),
+                         _any_items=F.when(~is_obj, probe_parse(F.col("_wrapped"))))
+    any_whole = F.coalesce((F.size("_any_items") == 2) & (F.element_at("_any_items", 2) == F.col("_digest")),
+                           F.lit(False))
+    whole = F.when(is_obj, object_probe_whole(F.col("_obj_items"), F.col("_digest"))).otherwise(any_whole)
+    step = step.withColumn("_is_json", whole & ~extra_non_finite(F.col(text)))
+    step = step.withColumn("_is_object", F.col("_is_json") & is_obj)
+    step = step.withColumn("_raw", F.when(F.col("_is_object"), F.element_at("_obj_items", 1)))
+    return step.drop("_digest", "_wrapped", "_obj_items", "_any_items")
+
+
 def assess_json_text(df: DataFrame, text: str, spec: FieldSpec, offset: str = SOURCE_OFFSET,
                      with_keys: bool = False) -> DataFrame:
     """Add the JSON checks and the typed reading for a column of cleaned text.
 
     Adds ``_is_json``, ``_is_object``, ``_bad_number``, ``_bad_time``, the typed
     reading columns named by ``spec`` and, with ``with_keys``, ``_keys``: the
-    object's top-level keys (repeats kept). Each check is computed once in its own
-    projection so the JSON text is parsed twice per row at most.
+    object's top-level keys (repeats kept). Without keys each row is parsed once;
+    listing keys needs the reader's re-serialized text, so it parses twice.
     """
-    step = with_computed(df, _probe=json_probe(F.col(text)))
-    step = step.withColumn("_is_json", probe_is_json(F.col("_probe"), F.col(text)))
-    step = step.withColumn("_is_object", F.col("_is_json") & starts_object(F.col(text)))
-    step = step.withColumn("_canonical", probe_canonical(F.col("_probe")))
-    parsed = {"_raw": F.when(F.col("_is_object"), F.from_json(F.col("_canonical"), spec.raw_struct()))}
     if with_keys:
-        parsed["_keys"] = F.when(F.col("_is_object"), F.json_object_keys(F.col("_canonical")))
-    step = with_computed(step, **parsed).drop("_probe", "_canonical")
+        step = with_probe(df, text)
+        step = step.withColumn("_is_json", probe_is_json(F.col("_probe"), F.col(text)))
+        step = step.withColumn("_is_object", F.col("_is_json") & starts_object(F.col(text)))
+        step = step.withColumn("_canonical", probe_canonical(F.col("_probe")))
+        step = with_computed(
+            step, _raw=F.when(F.col("_is_object"), F.from_json(F.col("_canonical"), spec.raw_struct())),
+            _keys=F.when(F.col("_is_object"), F.json_object_keys(F.col("_canonical"))))
+        step = step.drop("_probe", "_canonical")
+    else:
+        step = with_parsed_object(df, text, spec.raw_struct())
     typed, bad_number, bad_time = typed_fields(F.col("_raw"), spec, offset)
     keep = [c for c in step.columns if c not in spec.columns]
     return step.select(*keep, *typed, bad_number.alias("_bad_number"), bad_time.alias("_bad_time"))
@@ -105,14 +148,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text) and ``value`` (the re-serialized JSON text, set for published lines).
     """
     df = lines.withColumn("clean", strip_line("line"))
-    df = with_computed(df, _probe=json_probe(F.col("clean")))
-    df = df.withColumn("_is_json", probe_is_json(F.col("_probe"), F.col("clean")))
+    df = with_parsed_object(df, "clean", T.StructType([])).drop("_is_object", "_raw")
     publish = (F.when(is_blank("clean"), F.lit("blank"))
                .when(~F.col("_is_json"), F.lit("invalid_json"))
                .otherwise(F.lit("published")))
     df = with_computed(df, publish_outcome=publish)
     return df.select(*lines.columns, (F.col("clean") != F.col("line")).alias("had_padding"), "clean",
-                     "publish_outcome", "_probe",
+                     "publish_outcome",
                      F.when(F.col("publish_outcome") == "published", normalize_json(F.col("clean"))).alias("value"))
 
 

@@ -97,6 +97,11 @@ def _mutate(rng, text):
         lambda s: s.replace('"', "", 1), lambda s: s.replace("2", "Infinity", 1), lambda s: s[: rng.randrange(len(s))],
         lambda s: s.replace(" ", "\t", 1), lambda s: s.replace('"T', '"\\T', 1), lambda s: s.replace("0", "-0", 1),
     ]
+    # Defects hidden inside a key that no reading column uses, which the reader skips.
+    hidden = ['[1, 2,]', '01', '"bad \\x escape"', "{'a': 1}", '"tab\there"', '[1 2]', '{"a": 1,}', '+INF',
+              '"ok"', '[{"deep": [NaN, -Infinity]}]', '1.5e+3', '"\\u00e9"', '{"a": {"b": {"c": [1]}}}', '-', 'tru']
+    ops.append(lambda s: s.replace("{", '{"Extra": ' + rng.choice(hidden) + ", ", 1))
+    ops.append(lambda s: s.replace("{", '{"Extra": ' + rng.choice(hidden) + ", ", 1))
     for _ in range(rng.randrange(1, 3)):
         text = rng.choice(ops)(text)
     return text
@@ -106,13 +111,15 @@ def test_json_check_matches_python_on_mutated_lines(spark, small):
     """Differential test: the Spark check against json.loads on randomly damaged lines."""
     rng = random.Random(11)
     base = [r.line for r in Tables(spark, small).turbine_log.limit(300).collect() if r.line.strip()]
-    mutated = [_mutate(rng, rng.choice(base)) for _ in range(3000)]
+    mutated = [_mutate(rng, rng.choice(base)) for _ in range(6000)]
     df = spark.createDataFrame([("m", i + 1, s) for i, s in enumerate(mutated)], LOG_SCHEMA)
     got = {r.line_no: r.publish_outcome for r in classify_lines(df).collect()}
+    status = {r.line_no: r.status for r in classify_lines_for_load(df, FieldSpec.default()).collect()}
     for i, s in enumerate(mutated):
         clean = R.strip_line(s)
         want = "blank" if not clean else ("published" if R.is_json(clean) else "invalid_json")
         assert got[i + 1] == want, s
+        assert status[i + 1] == R.line_status(s)[0], s
 
 
 def test_published_value_equals_line_as_json(spark, small):
