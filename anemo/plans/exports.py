@@ -35,27 +35,32 @@ def export_lines(readings: DataFrame, offset: str = SOURCE_OFFSET) -> DataFrame:
     return readings.select("id", export_line(_kinds(readings), offset).alias("line"))
 
 
-def write_csv_export(lines: DataFrame, header: str, path: str) -> None:
-    """Write the lines in ascending id order with CRLF ends and one header at the start.
+def write_csv_export(readings: DataFrame, header: str, path: str, offset: str = SOURCE_OFFSET) -> None:
+    """Write readings as CSV lines in ascending id order with CRLF ends and one header at the start.
 
-    The sort is range-partitioned, so part files in name order hold ascending ids;
-    the header row sorts before every id and lands at the start of the first file.
+    Rows are range-partitioned and sorted by id before the lines are rendered, so
+    part files in name order hold ascending ids and each line is rendered once,
+    after the shuffle. The header travels as a row with a null id, which sorts
+    first and so starts the first file.
     """
-    spark = lines.sparkSession
-    head = spark.createDataFrame([(None, header)], "id long, line string")
-    ordered = head.unionByName(lines).orderBy(F.col("id").asc_nulls_first())
-    ordered.select("line").write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    spark = readings.sparkSession
+    kinds = _kinds(readings)
+    head = spark.createDataFrame([(header,)], "_header string")
+    rows = readings.withColumn("_header", F.lit(None).cast("string")).unionByName(head, allowMissingColumns=True)
+    ordered = rows.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(
+        F.col("id").asc_nulls_first())
+    line = F.when(F.col("_header").isNotNull(), F.col("_header")).otherwise(export_line(kinds, offset))
+    ordered.select(line.alias("line")).write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def export_readings_csv(spark: SparkSession, source: str, out_dir: str | None = None,
                         offset: str = SOURCE_OFFSET) -> DataFrame:
     """The readings table as CSV lines in id order, with offset-stamped local times."""
     readings = Tables(spark, source).stored_readings
-    lines = export_lines(readings, offset)
     header = ",".join(f'"{c}"' for c in readings.columns)
     path = os.path.join(out_dir or work_dir(spark, "export_readings_csv"), "csv")
-    write_csv_export(lines, header, path)
-    return lines
+    write_csv_export(readings, header, path, offset)
+    return export_lines(readings, offset)
 
 
 def export_parquet_by_day(spark: SparkSession, source: str, out_dir: str | None = None,

@@ -186,8 +186,13 @@ def append_with_row_ids(spark: SparkSession, source: str, target: str | None = N
         new = new.join(done.select(*POSITION_COLUMNS), POSITION_COLUMNS, "left_anti")
         stored_max = stored_max.unionByName(done.agg(F.max("id").alias("m"))).agg(F.max("m").alias("m"))
     start = stored_max.select(F.coalesce(F.col("m"), F.lit(0)) + 1).first()[0]
-    with_ids = assign_row_ids(new, start)
-    append_parquet(with_ids.select("id", *POSITION_COLUMNS, *spec.columns), appended_path)
+    # Numbering reads the new rows twice (bucket counts, then the rows): parse once.
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with_ids = assign_row_ids(new, start)
+        append_parquet(with_ids.select("id", *POSITION_COLUMNS, *spec.columns), appended_path)
+    finally:
+        new.unpersist()
     return spark.read.parquet(appended_path).select("id", *POSITION_COLUMNS, *spec.columns)
 
 

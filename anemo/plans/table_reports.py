@@ -195,7 +195,10 @@ def _distinct_times(df: DataFrame) -> DataFrame:
 
 
 def consecutive_gaps(times: DataFrame) -> DataFrame:
-    """Each distinct (turbine, timestamp) with the previous distinct timestamp of that turbine."""
+    """Each distinct (turbine, timestamp) with the previous distinct timestamp of that turbine.
+
+    ``times`` holds each (turbine_id, timestamp) once; other columns ride along.
+    """
     times = times.withColumn("_bucket", time_bucket("timestamp"))
     out = with_previous(times, ["turbine_id"], ["timestamp"], ["timestamp"])
     return out.drop("_bucket")

@@ -210,21 +210,26 @@ def approx_distinct_turbines_per_hour(spark: SparkSession, source: str, rsd: flo
 
 
 def reporting_interval_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Per turbine: readings, distinct reading times and the spacing between consecutive ones."""
+    """Per turbine: readings, distinct reading times and the spacing between consecutive ones.
+
+    Readings are first reduced to (turbine, time, copies), one parse of the topic
+    with map-side combine; that table is checkpointed, since the ordered scan
+    reads it twice. The mean spacing is (last - first) / (distinct - 1).
+    """
     from .table_reports import consecutive_gaps
 
     rows = _topic_rows(spark, source).filter(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull())
-    counts = rows.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("readings"))
-    gaps = consecutive_gaps(rows.select("turbine_id", "timestamp").distinct())
+    times = rows.groupBy("turbine_id", "timestamp").agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    gaps = consecutive_gaps(times)
     secs = seconds_between("timestamp", "prev_timestamp")
     stats = gaps.groupBy("turbine_id").agg(
-        F.count(F.lit(1)).alias("distinct_times"), F.min(secs).alias("min_interval"),
-        F.max(secs).alias("max_interval"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
-    out = counts.join(stats, "turbine_id")
+        F.sum("_copies").alias("readings"), F.count(F.lit(1)).alias("distinct_times"),
+        F.min(secs).alias("min_interval"), F.max(secs).alias("max_interval"),
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
     intervals = F.col("distinct_times") - 1
     avg = F.when(intervals > 0, seconds_between("_last", "_first") / intervals)
-    return out.select("turbine_id", "readings", "distinct_times", intervals.alias("intervals"),
-                      "min_interval", avg.alias("avg_interval"), "max_interval")
+    return stats.select("turbine_id", "readings", "distinct_times", intervals.alias("intervals"),
+                        "min_interval", avg.alias("avg_interval"), "max_interval")
 
 
 def reading_freshness(spark: SparkSession, source: str) -> DataFrame:
@@ -258,7 +263,8 @@ def watermark_late_rows(spark: SparkSession, source: str, late_seconds: int = 36
     """
     rows = _topic_rows(spark, source).filter(F.col("timestamp").isNotNull()).select(
         "topic", "partition", "offset", "turbine_id", "timestamp")
-    rows = rows.withColumn("_bucket", F.floor(F.col("offset") / F.lit(offsets_per_bucket)))
+    # The scan reads the rows twice (per bucket and for the bucket maxima): parse once.
+    rows = rows.withColumn("_bucket", F.floor(F.col("offset") / F.lit(offsets_per_bucket))).checkpoint()
     out = running_max_before(rows, ["topic", "partition"], ["offset"], "timestamp", "max_seen")
     lateness = seconds_between("max_seen", "timestamp")
     return out.filter(F.col("max_seen").isNotNull() & (lateness > late_seconds)).select(

@@ -62,11 +62,11 @@ class Tables:
 
     @property
     def stored_readings(self) -> DataFrame:
-        return self.read(STORED_READINGS)
+        return spread(self.read(STORED_READINGS))
 
     @property
     def committed_offsets(self) -> DataFrame:
-        return self.read(COMMITTED_OFFSETS)
+        return spread(self.read(COMMITTED_OFFSETS))
 
     @cached_property
     def spec(self) -> FieldSpec:
