@@ -41,7 +41,8 @@ def write_csv_export(readings: DataFrame, header: str, path: str, offset: str =
     Rows are range-partitioned and sorted by id before the lines are rendered, so
     part files in name order hold ascending ids and each line is rendered once,
     after the shuffle. The header travels as a row with a null id, which sorts
-    first and so starts the first file.
+    first and so starts the first file. An existing folder at ``path`` is an
+    error: an export never replaces files it did not write.
     """
     spark = readings.sparkSession
     kinds = _kinds(readings)
@@ -50,7 +51,7 @@ def write_csv_export(readings: DataFrame, header: str, path: str, offset: str =
     ordered = rows.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(
         F.col("id").asc_nulls_first())
     line = F.when(F.col("_header").isNotNull(), F.col("_header")).otherwise(export_line(kinds, offset))
-    ordered.select(line.alias("line")).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    ordered.select(line.alias("line")).write.mode("errorifexists").option("lineSep", "\r\n").text(path)
 
 
 def export_readings_csv(spark: SparkSession, source: str, out_dir: str | None = None,

@@ -229,6 +229,6 @@ def upsert_turbine_state(spark: SparkSession, source: str, target: str | None =
     best = candidates.groupBy("turbine_id").agg(
         F.max_by(F.struct(*payload, "_rank"), F.col("_rank")).alias("_best"))
     state = best.select("turbine_id", "_best.*")
-    state.write.mode("overwrite").parquet(next_version)
+    state.write.mode("errorifexists").parquet(next_version)
     merged = spark.read.parquet(next_version)
     return merged.select("turbine_id", "timestamp", "source", "ref", *measures)
