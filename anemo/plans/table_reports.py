@@ -265,7 +265,10 @@ def dedupe_readings(spark: SparkSession, source: str) -> DataFrame:
     """The table with exact replays removed: one row per group of copies, the one with the smallest id."""
     df = _readings(spark, source)
     cols = _content_columns(df)
-    return df.groupBy(*cols).agg(F.min("id").alias("id")).select("id", *cols)
+    # The kept row is taken whole with min_by, so its values come back exactly as
+    # stored (grouping keys are normalized, e.g. -0.0 to 0.0).
+    first = F.min_by(F.struct("id", *cols), F.col("id")).alias("_first")
+    return df.groupBy(*cols).agg(first).select("_first.*").select("id", *cols)
 
 
 def out_of_range_readings(spark: SparkSession, source: str) -> DataFrame:

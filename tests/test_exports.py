@@ -89,3 +89,21 @@ def test_non_finite_measures_are_bare_tokens(spark):
     obj = json.loads(line)
     assert obj["Turbine_ID"] == "NaN" and math.isnan(obj["Power"]) and obj["Wind_Speed"] == float("inf")
     assert obj["Hub_Speed"] is None and obj["Timestamp"] is None
+
+
+def test_csv_export_reads_back_to_the_table(spark, odd, scratch):
+    """Exact round trip: the CSV folder parsed by Spark's reader equals the table."""
+    exports.export_readings_csv(spark, odd, out_dir=scratch)
+    table = Tables(spark, odd).stored_readings
+    back = (spark.read.schema(table.schema).option("header", "true").option("lineSep", "\r\n")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]X").csv(os.path.join(scratch, "csv")))
+    want = {r.id: r for r in table.collect()}
+    got = {r.id: r for r in back.collect()}
+    assert got.keys() == want.keys()
+    for i, w in want.items():
+        for c in table.columns:
+            a, b = got[i][c], w[c]
+            if isinstance(b, float):
+                assert (math.isnan(a) and math.isnan(b)) if b != b else a == b, (i, c, a, b)
+            else:
+                assert a == b, (i, c, a, b)
