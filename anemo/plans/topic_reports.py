@@ -175,6 +175,39 @@ def archive_topic_raw(spark: SparkSession, source: str, archive: str | None = No
         F.max("offset").alias("max_offset"))
 
 
+def bad_value_report(spark: SparkSession, source: str, offset: str = SOURCE_OFFSET) -> DataFrame:
+    """Which field values make messages fail to load, and how often.
+
+    For every message rejected as bad_number, each measure whose value is not a
+    number; for every message rejected as bad_timestamp, its time text. Values are
+    the field's JSON text (strings without quotes). One row per reason, wire key
+    and value, with the number of messages.
+    """
+    from ..functions.payload import measure_ok, measure_text
+    from ..functions.time import parse_wire_time
+    from ..operators.classify import assess_json_text
+    from ..functions.text import strip_json_whitespace
+
+    tables = Tables(spark, source)
+    spec = tables.spec
+    df = tables.topic_messages.select(strip_json_whitespace(decode_utf8("value")).alias("_text"))
+    df = assess_json_text(df.filter(F.col("_text").isNotNull()), "_text", spec, offset)
+    df = df.filter(F.col("_is_object") & (F.col("_bad_number") | F.col("_bad_time")))
+    faults = []
+    for f in spec.fields:
+        raw = F.col("_raw")[f.wire_key]
+        if f.is_measure:
+            bad = F.col("_bad_number") & ~measure_ok(measure_text(raw))
+            faults.append(F.when(bad, F.struct(F.lit("bad_number").alias("reject_reason"),
+                                               F.lit(f.wire_key).alias("wire_key"), raw.alias("raw_value"))))
+        elif f.column_name == "timestamp":
+            bad = ~F.col("_bad_number") & raw.isNotNull() & parse_wire_time(raw, offset).isNull()
+            faults.append(F.when(bad, F.struct(F.lit("bad_timestamp").alias("reject_reason"),
+                                               F.lit(f.wire_key).alias("wire_key"), raw.alias("raw_value"))))
+    cells = df.select(F.explode(F.filter(F.array(*faults), lambda c: c.isNotNull())).alias("c")).select("c.*")
+    return cells.groupBy("reject_reason", "wire_key", "raw_value").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # --- reports on the rows the loader stores -------------------------------------------------
 
 def _topic_rows(spark: SparkSession, source: str, offset: str = SOURCE_OFFSET) -> DataFrame:

@@ -250,3 +250,22 @@ def test_archive_rerun_adds_nothing(spark, odd, scratch):
     topic_reports.archive_topic_raw(spark, odd, archive=path)
     out = topic_reports.archive_topic_raw(spark, odd, archive=path)
     assert out.groupBy().sum("messages").first()[0] == Tables(spark, odd).topic_messages.count()
+
+
+def test_bad_value_report(spark, odd):
+    want = collections.Counter()
+    for m in Tables(spark, odd).topic_messages.collect():
+        outcome, _ = R.message_outcome(m.value)
+        if outcome not in ("bad_number", "bad_timestamp"):
+            continue
+        obj = json.loads(bytes(m.value).decode("utf-8"))
+        for key, col in zip(R.WIRE_KEYS, R.COLUMNS):
+            v = obj.get(key)
+            text = v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))
+            if outcome == "bad_number" and col not in ("turbine_id", "timestamp") and not R._measure(v)[0]:
+                want[("bad_number", key, text)] += 1
+            if outcome == "bad_timestamp" and col == "timestamp":
+                want[("bad_timestamp", key, text)] += 1
+    got = {(r.reject_reason, r.wire_key, r.raw_value): r.messages
+           for r in topic_reports.bad_value_report(spark, odd).collect()}
+    assert got == dict(want)
