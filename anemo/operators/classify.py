@@ -129,6 +129,18 @@ def classify_messages(messages: DataFrame, spec: FieldSpec, offset: str = SOURCE
                          outcome=outcome).drop(*_INTERNAL)
 
 
+def for_both_sinks(classified: DataFrame, spec: FieldSpec) -> DataFrame:
+    """The columns the readings and rejects sinks need, payload bytes kept only for rejects.
+
+    This is what a load persists between its two writes: stored messages keep
+    their typed columns, rejected ones their bytes, so the cached copy is a
+    fraction of the topic's size.
+    """
+    return classified.select(
+        *POSITION_COLUMNS, "outcome", *spec.columns,
+        F.when(F.col("outcome") != "stored", F.col("value")).alias("value"))
+
+
 def stored_readings(classified: DataFrame, spec: FieldSpec) -> DataFrame:
     """Position and typed columns of the messages that can be stored."""
     return classified.filter(F.col("outcome") == "stored").select(*POSITION_COLUMNS, *spec.columns)

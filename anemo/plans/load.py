@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import SOURCE_OFFSET
-from ..operators.classify import classify_messages, load_rejects, stored_readings
+from ..operators.classify import classify_messages, for_both_sinks, load_rejects, stored_readings
 from ..operators.ids import assign_row_ids
 from ..schema import POSITION_COLUMNS, REJECT_SCHEMA, FieldSpec
 from ..session import work_dir
@@ -29,8 +29,12 @@ def _sink_dirs(spark: SparkSession, job: str, target: str | None) -> tuple[str,
 
 
 def write_load(classified: DataFrame, spec: FieldSpec, readings_path: str, rejects_path: str) -> None:
-    """Append stored rows and rejects from one classified set, computing it once."""
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    """Append stored rows and rejects from one classified set, computing it once.
+
+    Only the sinks' columns are persisted between the two writes, with payload
+    bytes kept for rejects alone.
+    """
+    classified = for_both_sinks(classified, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_parquet(stored_readings(classified, spec), readings_path)
         append_parquet(load_rejects(classified), rejects_path)
@@ -125,16 +129,20 @@ def resume_load_from_committed(spark: SparkSession, source: str, group: str = "r
                 .drop("position"))
     root = target or work_dir(spark, "resume_load_from_committed")
     readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
-    messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    spec = tables.spec
+    classified = for_both_sinks(classify_messages(messages, spec, offset), spec).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = load_messages(messages, tables.spec, readings_path, rejects_path, offset)
-        commits = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+        append_parquet(stored_readings(classified, spec), readings_path)
+        append_parquet(load_rejects(classified), rejects_path)
+        # Positions are committed only after both sinks are written.
+        commits = classified.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
         commits = commits.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
                                  F.current_timestamp().alias("committed_at"))
         append_parquet(commits, os.path.join(root, "commits"))
     finally:
-        messages.unpersist()
-    return stored
+        classified.unpersist()
+    return _read_back(spark, readings_path, spec)
 
 
 def replay_safe_load(spark: SparkSession, source: str, target: str | None = None,
@@ -158,7 +166,7 @@ def replay_safe_load(spark: SparkSession, source: str, target: str | None = None
 def load_replay_safe(classified: DataFrame, spec: FieldSpec, readings_path: str, rejects_path: str,
                      staging: str) -> None:
     """Replay-safe append of one classified batch to the readings and rejects sinks."""
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = for_both_sinks(classified, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_new_positions_parquet(stored_readings(classified, spec), readings_path,
                                      os.path.join(staging, "readings"))
