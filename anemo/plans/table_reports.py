@@ -111,9 +111,13 @@ def measure_correlations(spark: SparkSession, source: str) -> DataFrame:
     df = _readings(spark, source).filter(F.col("turbine_id").isNotNull())
     pairs = F.array(*[F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
                                F.col(x).alias("x"), F.col(y).alias("y")) for x, y in MEASURE_PAIRS])
-    long = df.select("turbine_id", F.inline(pairs)).filter(finite("x") & finite("y"))
+    # Every turbine gets a row for every pair; rows count only where both values are finite.
+    long = df.select("turbine_id", F.inline(pairs))
+    both = finite("x") & finite("y")
+    long = long.select("turbine_id", "x_column", "y_column", F.when(both, F.col("x")).alias("x"),
+                       F.when(both, F.col("y")).alias("y"))
     agg = long.groupBy("turbine_id", "x_column", "y_column").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"),
+        F.count("x").alias("n"), F.corr("x", "y").alias("_r"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
     r = F.when((F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
     return agg.select("turbine_id", "x_column", "y_column", "n", r.alias("r"))
