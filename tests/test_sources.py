@@ -83,3 +83,26 @@ def test_text_stream_numbers_lines_like_the_batch_reader(spark, scratch):
     got = {(os.path.basename(r.log_file), r.line_no, r.line) for r in spark.read.parquet(out).collect()}
     want = {(os.path.basename(r.log_file), r.line_no, r.line) for r in read_log_files(spark, landing).collect()}
     assert got == want
+
+
+def test_log_files_written_from_the_table_read_back_line_for_line(spark, odd, scratch):
+    """Write each log of the table as a .jsonl file, read the files back, compare every line."""
+    from urllib.parse import unquote
+
+    from anemo.sources.tables import Tables
+
+    log = Tables(spark, odd).read("turbine_log")
+    folder = os.path.join(scratch, "logs")
+    (log.repartition("log_file").sortWithinPartitions("log_file", "line_no").select("log_file", "line")
+     .write.partitionBy("log_file").option("lineSep", "\n").text(folder))
+    back = read_log_files(spark, folder).collect()
+    got = {}
+    for r in back:
+        part = [p for p in r.log_file.split("/") if p.startswith("log_file=")][0]
+        got[(unquote(unquote(part.split("=", 1)[1])), r.line_no)] = r.line
+    want = {(r.log_file, r.line_no): r.line for r in log.collect()}
+    assert got.keys() == want.keys()
+    for k, line in want.items():
+        # The text reader drops a byte-order mark at the start of a file.
+        expected = line.lstrip("﻿") if k[1] == 1 else line
+        assert got[k] == expected, k
