@@ -58,9 +58,14 @@ def local_date(ts: Column | str, offset: str = SOURCE_OFFSET) -> Column:
 
 
 def local_wall_time(ts: Column | str, offset: str = SOURCE_OFFSET) -> Column:
-    """The instant shifted to the wall clock at ``offset``, as a zone-less timestamp."""
+    """The instant shifted to the wall clock at ``offset``, as a zone-less timestamp.
+
+    Built by adding microseconds to a zone-less epoch: a cast from an instant to
+    a zone-less timestamp would use the session time zone.
+    """
     shift = offset_seconds(offset) * MICROS_PER_SECOND
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(shift)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)) + F.lit(shift), epoch)
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
