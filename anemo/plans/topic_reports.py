@@ -158,7 +158,7 @@ def archive_topic_raw(spark: SparkSession, source: str, archive: str | None = No
     """Land every raw message in Parquet folders by publish date; reruns add nothing.
 
     Positions already in the archive are skipped by an anti join restricted to the
-    partitions being written, so a rerun over the same messages writes no rows.
+    dates being written, so a rerun over the same messages writes no rows.
     """
     tables = Tables(spark, source)
     path = archive or os.path.join(work_dir(spark, "archive_topic_raw"), "archive")
@@ -166,8 +166,10 @@ def archive_topic_raw(spark: SparkSession, source: str, archive: str | None = No
     for _ in range(2):
         batch = m
         if folder_exists(spark, path):
-            present = spark.read.parquet(path).select("topic", "partition", "offset")
-            batch = batch.join(present, ["topic", "partition", "offset"], "left_anti")
+            # Joining on the partition column too lets Spark prune the archive to
+            # the dates being written (dynamic partition pruning).
+            present = spark.read.parquet(path).select("publish_date", "topic", "partition", "offset")
+            batch = batch.join(present, ["publish_date", "topic", "partition", "offset"], "left_anti")
         batch.write.mode("append").partitionBy("publish_date").parquet(path)
     archived = spark.read.parquet(path)
     return archived.groupBy("topic", "partition", "publish_date").agg(
