@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.payload import decode_utf8
 from ..functions.text import PY_WHITESPACE, value_hash
 from ..functions.time import MICROS_PER_DAY, SOURCE_OFFSET, seconds_between, utc_date, utc_hour
-from ..operators.classify import classify_messages, stored_readings
+from ..operators.classify import classify_messages
 from ..operators.sequence import running_max_before, time_bucket, with_previous
-from ..schema import ENVELOPE_SCHEMA
 from ..session import work_dir
 from ..sources.sinks import folder_exists
 from ..sources.tables import Tables

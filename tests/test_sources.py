@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from anemo.plans import load
 from anemo.sources.log import append_log_lines, read_log_files
 from anemo.sources.sinks import append_jdbc, append_new_positions_jdbc
