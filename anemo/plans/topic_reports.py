@@ -27,11 +27,15 @@ def inspect_topic(spark: SparkSession, source: str) -> DataFrame:
 
     A batch read commits nothing, so it never moves any reader group's position.
     """
-    m = Tables(spark, source).topic_messages
+    return inspect_messages(Tables(spark, source).topic_messages)
+
+
+def inspect_messages(messages: DataFrame) -> DataFrame:
+    """Position, publish time, decode status and text of each message, for batch or streaming input."""
     text = decode_utf8("value")
     status = F.when(F.col("value").isNull(), "null_payload").when(text.isNull(), "invalid_utf8").otherwise("ok")
-    return m.select("topic", "partition", "offset", F.col("timestamp").alias("published_at"),
-                    status.alias("status"), text.alias("text"))
+    return messages.select("topic", "partition", "offset", F.col("timestamp").alias("published_at"),
+                           status.alias("status"), text.alias("text"))
 
 
 def topic_partition_summary(spark: SparkSession, source: str) -> DataFrame:
