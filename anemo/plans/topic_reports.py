@@ -190,26 +190,30 @@ def bad_value_report(spark: SparkSession, source: str, offset: str = SOURCE_OFFS
     """
     from ..functions.payload import measure_ok, measure_text
     from ..functions.time import parse_wire_time
-    from ..operators.classify import assess_json_text
+    from ..operators.classify import assess_json_text, with_computed
     from ..functions.text import strip_json_whitespace
 
     tables = Tables(spark, source)
     spec = tables.spec
     df = tables.topic_messages.select(strip_json_whitespace(decode_utf8("value")).alias("_text"))
     df = assess_json_text(df.filter(F.col("_text").isNotNull()), "_text", spec, offset)
-    df = df.filter(F.col("_is_object") & (F.col("_bad_number") | F.col("_bad_time")))
-    faults = []
-    for f in spec.fields:
-        raw = F.col("_raw")[f.wire_key]
-        if f.is_measure:
-            bad = F.col("_bad_number") & ~measure_ok(measure_text(raw))
-            faults.append(F.when(bad, F.struct(F.lit("bad_number").alias("reject_reason"),
-                                               F.lit(f.wire_key).alias("wire_key"), raw.alias("raw_value"))))
-        elif f.column_name == "timestamp":
-            bad = ~F.col("_bad_number") & raw.isNotNull() & parse_wire_time(raw, offset).isNull()
-            faults.append(F.when(bad, F.struct(F.lit("bad_timestamp").alias("reject_reason"),
-                                               F.lit(f.wire_key).alias("wire_key"), raw.alias("raw_value"))))
-    cells = df.select(F.explode(F.filter(F.array(*faults), lambda c: c.isNotNull())).alias("c")).select("c.*")
+    # Materialize the flags before filtering on them, so the filter does not
+    # repeat every field test in its predicate.
+    df = with_computed(df.select("_is_object", "_raw", "_bad_number", "_bad_time"),
+                       _bad=F.col("_is_object") & (F.col("_bad_number") | F.col("_bad_time")))
+    df = df.filter(F.col("_bad"))
+    # One row per (message, field) first, so each test below is one small expression.
+    fields = F.array(*[F.struct(F.lit(f.wire_key).alias("wire_key"), F.col("_raw")[f.wire_key].alias("raw_value"),
+                                F.lit(f.is_measure).alias("measure"),
+                                F.lit(f.column_name == "timestamp").alias("time"))
+                       for f in spec.fields if f.is_measure or f.column_name == "timestamp"])
+    cells = df.select("_bad_number", F.inline(fields))
+    raw = F.col("raw_value")
+    bad_number = F.col("measure") & F.col("_bad_number") & ~measure_ok(measure_text(raw))
+    bad_time = F.col("time") & ~F.col("_bad_number") & raw.isNotNull() & parse_wire_time(raw, offset).isNull()
+    cells = cells.filter(bad_number | bad_time).select(
+        F.when(F.col("measure"), F.lit("bad_number")).otherwise(F.lit("bad_timestamp")).alias("reject_reason"),
+        "wire_key", "raw_value")
     return cells.groupBy("reject_reason", "wire_key", "raw_value").agg(F.count(F.lit(1)).alias("messages"))
 
 
