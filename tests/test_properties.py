@@ -1,5 +1,6 @@
 """Property tests: column expressions against Python on generated inputs."""
 
+import json
 import re
 
 from hypothesis import given, settings
@@ -58,3 +59,41 @@ def test_wire_time_matches_python(spark, values):
     for i, s in enumerate(values):
         ok, want = R._time(s)
         assert got[i] == (want if ok else None), s
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=True, allow_infinity=True)
+    | st.text(max_size=6),
+    lambda children: st.lists(children, max_size=4) | st.dictionaries(st.text(max_size=5), children, max_size=4),
+    max_leaves=12)
+
+
+def _render(value, rng_choice):
+    text = json.dumps(value, ensure_ascii=rng_choice[0], separators=rng_choice[1])
+    edit, pos, ch = rng_choice[2]
+    if edit == "none" or not text:
+        return text
+    pos = pos % (len(text) + 1)
+    if edit == "insert":
+        return text[:pos] + ch + text[pos:]
+    if edit == "delete":
+        return text[:pos] + text[pos + 1:]
+    return text[:pos] + ch + text[pos + 1:]
+
+
+edits = st.tuples(st.sampled_from(["none", "none", "insert", "delete", "replace"]), st.integers(0, 200),
+                  st.sampled_from(list('{}[]",:01 .eE+-tnfNI\'\\x\t')))
+renders = st.tuples(st.booleans(), st.sampled_from([(",", ":"), (", ", ": "), (" ,", " : ")]), edits)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(json_values, renders), min_size=1, max_size=40))
+def test_generated_json_checked_like_python(spark, cases):
+    from anemo.operators.classify import classify_lines_for_load
+    from anemo.schema import FieldSpec, LOG_SCHEMA
+
+    lines = [_render(v, r) for v, r in cases]
+    df = spark.createDataFrame([("g", i + 1, s) for i, s in enumerate(lines)], LOG_SCHEMA)
+    got = {r.line_no: r.status for r in classify_lines_for_load(df, FieldSpec.default()).collect()}
+    for i, s in enumerate(lines):
+        assert got[i + 1] == R.line_status(s)[0], s
