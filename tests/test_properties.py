@@ -97,3 +97,40 @@ def test_generated_json_checked_like_python(spark, cases):
     got = {r.line_no: r.status for r in classify_lines_for_load(df, FieldSpec.default()).collect()}
     for i, s in enumerate(lines):
         assert got[i + 1] == R.line_status(s)[0], s
+
+
+measure_values = st.one_of(st.none(), st.booleans(), st.integers(-10**9, 10**9),
+                           st.floats(allow_nan=True, allow_infinity=True), numbers, st.just({"a": 1}), st.just([1]))
+time_values = st.one_of(st.none(), times, st.integers(0, 10))
+records = st.fixed_dictionaries(
+    {}, optional={**{k: measure_values for k in R.WIRE_KEYS[1:-1]}, "Turbine_ID": st.one_of(st.text(max_size=8),
+                                                                                            st.integers()),
+                  "Timestamp": time_values, "power": measure_values, "Note": st.text(max_size=10)})
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(records, st.booleans()), min_size=1, max_size=40))
+def test_generated_records_typed_like_python(spark, cases):
+    from anemo.operators.classify import classify_lines_for_load
+    from anemo.schema import FieldSpec, LOG_SCHEMA
+
+    lines = []
+    for record, repeat in cases:
+        text = json.dumps(record)
+        if repeat and record:
+            key = next(iter(record))
+            # A key given twice: the last value wins.
+            text = "{" + json.dumps(key) + ": 0, " + text[1:]
+        lines.append(text)
+    df = spark.createDataFrame([("g", i + 1, s) for i, s in enumerate(lines)], LOG_SCHEMA)
+    got = {r.line_no: r for r in classify_lines_for_load(df, FieldSpec.default()).collect()}
+    for i, s in enumerate(lines):
+        status, row = R.line_status(s)
+        g = got[i + 1]
+        assert g.status == status, s
+        if row:
+            for c in R.COLUMNS:
+                if c in ("turbine_id", "timestamp"):
+                    assert g[c] == row[c], (s, c)
+                else:
+                    assert R.same_double(g[c], row[c]), (s, c)
