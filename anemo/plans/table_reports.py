@@ -254,25 +254,62 @@ def _content_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != "id"]
 
 
+def _content_hash(df: DataFrame, cols: list[str]):
+    """A 128-bit hash of a row's content, equal for rows that are copies.
+
+    Doubles are normalized first (every NaN alike, -0.0 as 0.0), as grouping
+    does. Different rows may share a hash (nulls do not change it); that only
+    makes them candidates, which the exact grouping then tells apart.
+    """
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    norm = [F.when(F.isnan(c), F.lit(float("nan"))).when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c))
+            if c in doubles else F.col(c) for c in cols]
+    return F.struct(F.xxhash64(*norm).alias("h1"), F.xxhash64(F.lit("copies"), *norm).alias("h2"))
+
+
+def _copy_candidates(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that may have copies and those that surely have none.
+
+    Only the 16-byte content hash is shuffled to find repeated hashes (with
+    map-side combine); rows are then split by a semi and an anti join with that
+    set, which AQE broadcasts when it is small, so unique rows never move.
+    """
+    keyed = df.withColumn("_h", _content_hash(df, cols))
+    repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    maybe = keyed.join(repeated, "_h", "left_semi").drop("_h")
+    unique = keyed.join(repeated, "_h", "left_anti").drop("_h")
+    return maybe, unique
+
+
 def duplicate_readings_report(spark: SparkSession, source: str) -> DataFrame:
-    """Rows equal in every column but id to a row with a smaller id (null equals null, NaN equals NaN)."""
+    """Rows equal in every column but id to a row with a smaller id (null equals null, NaN equals NaN).
+
+    Candidates are found by content hash first; only they are grouped by their
+    exact values and joined back to their groups.
+    """
     df = _readings(spark, source)
     cols = _content_columns(df)
-    groups = df.groupBy(*cols).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    maybe, _ = _copy_candidates(df, cols)
+    groups = maybe.groupBy(*cols).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     groups = groups.filter(F.col("copies") > 1)
-    cond = [df[c].eqNullSafe(groups[c]) for c in cols]
-    joined = df.join(groups, cond)
-    return joined.filter(df["id"] != groups["first_id"]).select(df["id"], "first_id", "copies")
+    cond = [maybe[c].eqNullSafe(groups[c]) for c in cols]
+    joined = maybe.join(groups, cond)
+    return joined.filter(maybe["id"] != groups["first_id"]).select(maybe["id"], "first_id", "copies")
 
 
 def dedupe_readings(spark: SparkSession, source: str) -> DataFrame:
-    """The table with exact replays removed: one row per group of copies, the one with the smallest id."""
+    """The table with exact replays removed: one row per group of copies, the one with the smallest id.
+
+    Rows whose content hash is unique pass through untouched; only candidates
+    are grouped, keeping the row with the smallest id whole (``min_by``), so its
+    values come back exactly as stored.
+    """
     df = _readings(spark, source)
     cols = _content_columns(df)
-    # The kept row is taken whole with min_by, so its values come back exactly as
-    # stored (grouping keys are normalized, e.g. -0.0 to 0.0).
+    maybe, unique = _copy_candidates(df, cols)
     first = F.min_by(F.struct("id", *cols), F.col("id")).alias("_first")
-    return df.groupBy(*cols).agg(first).select("_first.*").select("id", *cols)
+    kept = maybe.groupBy(*cols).agg(first).select("_first.*").select("id", *cols)
+    return unique.select("id", *cols).unionByName(kept)
 
 
 def out_of_range_readings(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import json
 import math
+import os
 
 import pytest
 
@@ -269,3 +270,28 @@ def test_bad_value_report(spark, odd):
     got = {(r.reject_reason, r.wire_key, r.raw_value): r.messages
            for r in topic_reports.bad_value_report(spark, odd).collect()}
     assert got == dict(want)
+
+
+def test_copies_with_nan_zero_and_null_swaps(spark, scratch):
+    """Copies compare NaN equal to NaN and -0.0 to 0.0; rows whose nulls sit in other columns differ."""
+    from anemo.schema import FieldSpec, stored_schema
+
+    spec = FieldSpec.default()
+    schema = stored_schema(spec)
+    base = {c: None for c in schema.fieldNames()}
+    ts = dt.datetime(2026, 1, 20, 12, 0, 0)
+
+    def row(i, **values):
+        r = dict(base, id=i, turbine_id="Turbine_1", timestamp=ts)
+        r.update(values)
+        return tuple(r[c] for c in schema.fieldNames())
+
+    # Made-up rows for the test.
+    rows = [row(1, power=float("nan")), row(2, power=float("nan")), row(3, power=0.0), row(4, power=-0.0),
+            row(5, power=5.0), row(6, wind_speed=5.0), row(7, power=5.0)]
+    path = os.path.join(scratch, "stored_readings.parquet")
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    got = {(r.id, r.first_id, r.copies) for r in table_reports.duplicate_readings_report(spark, scratch).collect()}
+    assert got == {(2, 1, 2), (4, 3, 2), (7, 5, 2)}
+    kept = {r.id: r.power for r in table_reports.dedupe_readings(spark, scratch).collect()}
+    assert set(kept) == {1, 3, 5, 6}
