@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import finite, finite_or_null, usable
 from ..functions.time import SOURCE_OFFSET, local_date, seconds_between, utc_hour
-from ..operators.sequence import running_count, time_bucket, trailing_mean, with_previous
+from ..operators.sequence import DEFAULT_BUCKET_MICROS, running_count, time_bucket, trailing_mean, with_previous
 from ..sources.tables import Tables
 
 MEASURE_PAIRS = (("wind_speed", "power"), ("power", "gear_temp"), ("power", "generator_temp"),
@@ -198,29 +198,37 @@ def _distinct_times(df: DataFrame) -> DataFrame:
     return _with_turbine_and_time(df).select("turbine_id", "timestamp").distinct()
 
 
-def consecutive_gaps(times: DataFrame) -> DataFrame:
+def consecutive_gaps(times: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Each distinct (turbine, timestamp) with the previous distinct timestamp of that turbine.
 
     ``times`` holds each (turbine_id, timestamp) once; other columns ride along.
+    ``bucket_micros`` is the time bucket of the ordered scan: one task sorts one
+    turbine's bucket at a time.
     """
-    times = times.withColumn("_bucket", time_bucket("timestamp"))
+    times = times.withColumn("_bucket", time_bucket("timestamp", bucket_micros))
     out = with_previous(times, ["turbine_id"], ["timestamp"], ["timestamp"])
     return out.drop("_bucket")
 
 
-def reading_gaps(spark: SparkSession, source: str, minutes: int = 30) -> DataFrame:
+def reading_gaps(spark: SparkSession, source: str, minutes: int = 30,
+                 bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Pairs of consecutive distinct timestamps of a turbine further apart than ``minutes``."""
-    gaps = consecutive_gaps(_distinct_times(_readings(spark, source)))
+    gaps = consecutive_gaps(_distinct_times(_readings(spark, source)), bucket_micros)
     secs = seconds_between("timestamp", "prev_timestamp")
     return gaps.filter(F.col("prev_timestamp").isNotNull() & (secs > minutes * 60)).select(
         "turbine_id", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
         secs.alias("gap_seconds"))
 
 
-def turbine_activity_sessions(spark: SparkSession, source: str, minutes: int = 15) -> DataFrame:
-    """Sessions of a turbine's readings separated by silences longer than ``minutes``."""
+def turbine_activity_sessions(spark: SparkSession, source: str, minutes: int = 15,
+                              bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Sessions of a turbine's readings separated by silences longer than ``minutes``.
+
+    Session numbers are running counts of session starts, carried across time
+    buckets; a session spanning many buckets is then one grouped aggregate.
+    """
     df = _with_turbine_and_time(_readings(spark, source)).select("id", "turbine_id", "timestamp", "power")
-    df = df.withColumn("_bucket", time_bucket("timestamp"))
+    df = df.withColumn("_bucket", time_bucket("timestamp", bucket_micros))
     order = ["timestamp", "id"]
     df = with_previous(df, ["turbine_id"], order, ["timestamp"])
     starts = F.col("prev_timestamp").isNull() | (seconds_between("timestamp", "prev_timestamp") > minutes * 60)
@@ -241,11 +249,12 @@ def sliding_window_power(spark: SparkSession, source: str) -> DataFrame:
                       "readings", "avg_power")
 
 
-def rolling_power_last_10(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:
+def rolling_power_last_10(spark: SparkSession, source: str, rows: int = 10,
+                          bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Every reading with the mean power of its turbine's last ``rows`` readings up to it."""
     df = _with_turbine_and_time(_readings(spark, source)).select(
         "id", "turbine_id", "timestamp", usable("power").alias("_power"))
-    df = df.withColumn("_bucket", time_bucket("timestamp"))
+    df = df.withColumn("_bucket", time_bucket("timestamp", bucket_micros))
     out = trailing_mean(df, ["turbine_id"], ["timestamp", "id"], "_power", rows, "rolling_avg_power")
     return out.select("id", "turbine_id", "timestamp", "rolling_avg_power")
 

@@ -295,3 +295,12 @@ def test_copies_with_nan_zero_and_null_swaps(spark, scratch):
     assert got == {(2, 1, 2), (4, 3, 2), (7, 5, 2)}
     kept = {r.id: r.power for r in table_reports.dedupe_readings(spark, scratch).collect()}
     assert set(kept) == {1, 3, 5, 6}
+
+
+@pytest.mark.parametrize("micros", [60_000_000, 900_000_000, 86_400_000_000])
+def test_ordered_scans_do_not_depend_on_bucket_width(spark, odd, micros):
+    from compare import assert_same_rows, rows_of
+
+    for job in (table_reports.reading_gaps, table_reports.turbine_activity_sessions,
+                table_reports.rolling_power_last_10):
+        assert_same_rows(rows_of(job(spark, odd, bucket_micros=micros)), rows_of(job(spark, odd)), {3, 4})
