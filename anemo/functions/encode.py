@@ -26,7 +26,7 @@ def wire_record(spec: FieldSpec, offset: str = SOURCE_OFFSET) -> Column:
         if f.column_name == TIME_COLUMN:
             value = F.date_format(local_wall_time(c, offset), "yyyy-MM-dd HH:mm:ss")
         elif f.wire_type == "integer":
-            value = F.bround(c, 0).try_cast("long")
+            value = F.when(F.abs(c) < float("inf"), F.bround(c, 0).try_cast("long").cast("string")).otherwise(c.cast("string"))
         elif f.is_measure:
             value = F.bround(c, 2)
         else:
@@ -35,16 +35,26 @@ def wire_record(spec: FieldSpec, offset: str = SOURCE_OFFSET) -> Column:
     text = F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
     # Spark quotes non-finite numbers; wire records carry them bare, as Python's json does.
     keys = "|".join(re.escape(f.wire_key) for f in spec.measures)
-    return F.regexp_replace(text, f'"({keys})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    text = F.regexp_replace(text, f'"({keys})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    integers = "|".join(re.escape(f.wire_key) for f in spec.measures if f.wire_type == "integer")
+    return F.regexp_replace(text, f'"({integers})":"(-?[0-9]+)"', '"$1":$2') if integers else text
 
 
 def number_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, without exponent and without a trailing ``.0``."""
     c = _col(c)
-    plain = F.regexp_replace(c.cast("string"), r"\.0$", "")
-    expanded = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
-                                r"\.$", "")
-    return F.when(c.cast("string").contains("E"), F.coalesce(expanded, c.cast("string"))).otherwise(plain)
+    text = c.cast("string")
+    plain = F.regexp_replace(text, r"\.0$", "")
+    # With an exponent the text is d.dddE±n: move the decimal point in the text, digit for digit.
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.concat(F.regexp_extract(text, r"([0-9])\.", 1),
+                      F.regexp_replace(F.regexp_extract(text, r"\.([0-9]+)E", 1), "0+$", ""))
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    rest = F.substr(whole, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(plain)
 
 
 def csv_quoted(text: Column) -> Column:

@@ -15,7 +15,7 @@ from .time import SOURCE_OFFSET, parse_wire_time
 
 # A measure given as text must be exactly a decimal number (optional sign, digits,
 # optional fraction and exponent) or one of the non-finite names.
-NUMBER_TEXT_REGEX = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+NUMBER_TEXT_REGEX = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # Spark's reader hands bare non-finite JSON numbers to a text field wrapped in quotes.
 _QUOTED_NON_FINITE = r'^"(NaN|Infinity|-Infinity)"$'
 
@@ -35,6 +35,13 @@ def measure_text(raw: Column | str) -> Column:
     return F.when(raw.startswith('"'), F.regexp_replace(raw, _QUOTED_NON_FINITE, "$1")).otherwise(raw)
 
 
+def label_text(raw: Column | str) -> Column:
+    """A label's JSON text: bare non-finite tokens without the reader's quotes, strings as they are."""
+    raw = _col(raw)
+    bare = F.regexp_replace(F.regexp_replace(raw, _QUOTED_NON_FINITE, "$1"), '\u0001(?="$)', "")
+    return F.when(raw.startswith('"'), bare).otherwise(raw)
+
+
 def measure_ok(text: Column | str) -> Column:
     text = _col(text)
     return text.isNull() | text.rlike(NUMBER_TEXT_REGEX)
@@ -65,5 +72,5 @@ def typed_fields(raw: Column, spec: FieldSpec, offset: str = SOURCE_OFFSET) -> t
             columns.append(measure_value(text).alias(f.column_name))
             bad_number = bad_number | ~measure_ok(text)
         else:
-            columns.append(value.alias(f.column_name))
+            columns.append(label_text(value).alias(f.column_name))
     return columns, bad_number, bad_time

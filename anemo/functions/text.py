@@ -27,8 +27,14 @@ BOM = "\ufeff"
 
 # Bare non-finite tokens Spark's JSON reader accepts but Python's json module does not.
 _EXTRA_NON_FINITE = r"[+]INF|[+]Infinity|-INF(?!inity)|[+]NaN|-NaN"
-# A JSON string literal, used to blank out strings before looking for bare tokens.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# A JSON string literal, used to blank out strings before looking for bare tokens. The
+# possessive quantifiers never backtrack, so a string of any length needs no stack.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# A string value that consists of a quoted non-finite name, quotes included.
+_ESCAPED_NON_FINITE = r'"\\"(NaN|Infinity|-Infinity)\\""'
+# Stand-ins for bare non-finite tokens when values are compared: numbers no sensor sends.
+_NON_FINITE_NUMBERS = {"-Infinity": "-1.2345678987654321e-301", "Infinity": "1.2345678987654321e-301",
+                       "NaN": "1.2345678987654321e-302"}
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +44,7 @@ def _col(c: Column | str) -> Column:
 def strip_line(line: Column | str) -> Column:
     """Remove one leading byte-order mark, then leading and trailing white space as str.strip does."""
     line = _col(line)
-    no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    no_bom = F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
     return F.btrim(no_bom, F.lit(PY_WHITESPACE))
 
 
@@ -110,8 +116,14 @@ MARKER_KEY = "__anemo_digest__"
 
 
 def object_probe_input(text: Column | str, digest: Column) -> Column:
-    """``[<object text>,{"<marker>":"<digest>"}]``: an object wrapped for ``object_probe_parse``."""
-    return F.concat(F.lit("["), _col(text), F.lit(',{"' + MARKER_KEY + '":"'), digest, F.lit('"}]'))
+    """``[<object text>,{"<marker>":"<digest>"}]``: an object wrapped for ``object_probe_parse``.
+
+    The reader hands over a bare ``NaN`` in quotes; a string that really holds those
+    quotes gets U+0001 before the last one, so that both stay apart.
+    """
+    text = _col(text)
+    marked = F.when(text.contains('"\\"'), F.regexp_replace(text, _ESCAPED_NON_FINITE, r'"\\"$1\\u0001\\""')).otherwise(text)
+    return F.concat(F.lit("["), marked, F.lit(',{"' + MARKER_KEY + '":"'), digest, F.lit('"}]'))
 
 
 def object_probe_parse(wrapped: Column, fields: T.StructType) -> Column:
@@ -132,25 +144,22 @@ def starts_object(text: Column | str) -> Column:
     return _col(text).startswith("{")
 
 
-def normalize_json(text: Column | str) -> Column:
-    """Re-serialize a valid JSON text; texts the variant parser refuses (NaN, repeated keys) pass unchanged.
+def json_value_key(text: Column | str) -> Column:
+    """A text that is equal for equal JSON values: sorted keys, one spelling per number, types kept.
 
-    The result is equal to the input as a JSON value; key order and spacing may change.
+    Bare NaN and infinities, which the variant parser refuses, are compared as
+    numbers of their own. Objects with repeated keys must keep the last value, as
+    Python's json module reads them: build the column inside ``last_key_wins`` so
+    the variant parser is resolved in that mode. Texts that are no JSON stand for
+    themselves.
     """
     text = _col(text)
-    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
-
-
-def json_value_key(probe: Column) -> Column:
-    """A text that is equal for equal JSON values: sorted keys, one spelling per number.
-
-    Built from the probe's re-serialized value, where bare NaN is already quoted,
-    so the variant parser accepts it. Objects with repeated keys must keep the
-    last value, as Python's json module reads them: build the column inside
-    ``last_key_wins`` so the variant parser is resolved in that mode.
-    """
-    canonical = probe_canonical(probe)
-    return F.coalesce(F.to_json(F.try_parse_json(canonical)), canonical)
+    finite = text
+    for token, number in _NON_FINITE_NUMBERS.items():
+        finite = F.regexp_replace(finite, rf"(?<=^|[:,\[\s]){token}(?=[,\]}}\s]|$)", number)
+    maybe = text.contains("NaN") | text.contains("Infinity")
+    parsed = F.try_parse_json(text)
+    return F.coalesce(F.to_json(parsed), F.when(maybe, F.to_json(F.try_parse_json(finite))), text)
 
 
 @contextmanager

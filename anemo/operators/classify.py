@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.payload import decode_utf8, typed_fields
-from ..functions.text import (extra_non_finite, is_blank, normalize_json, object_probe_input, object_probe_parse,
+from ..functions.text import (extra_non_finite, is_blank, object_probe_input, object_probe_parse,
                               object_probe_whole, probe_canonical, probe_digest, probe_input, probe_is_json,
                               probe_parse, starts_object, strip_json_whitespace, strip_line)
 from ..functions.time import SOURCE_OFFSET
@@ -167,7 +167,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = with_computed(df, publish_outcome=publish)
     return df.select(*lines.columns, (F.col("clean") != F.col("line")).alias("had_padding"), "clean",
                      "publish_outcome",
-                     F.when(F.col("publish_outcome") == "published", normalize_json(F.col("clean"))).alias("value"))
+                     F.when(F.col("publish_outcome") == "published", F.col("clean")).alias("value"))
 
 
 def classify_lines_for_load(lines: DataFrame, spec: FieldSpec, offset: str = SOURCE_OFFSET,

@@ -9,6 +9,7 @@ committed positions or a merge.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -119,15 +120,21 @@ def resume_load_from_committed(spark: SparkSession, source: str, group: str = "r
 
     Partitions where the group never committed are read from their earliest
     offset. After the rows are stored, the new position of each partition read
-    (highest offset plus one) is appended to the job's commit log; other groups'
-    positions are left alone.
+    (highest offset plus one) is appended to the job's commit log under ``target``,
+    where the next run on that target finds it; other groups' positions are left
+    alone.
     """
     tables = Tables(spark, source)
-    positions = group_positions(tables.committed_offsets, group).drop("group_id")
+    root = target or work_dir(spark, "resume_load_from_committed")
+    commits = tables.committed_offsets
+    own = os.path.join(root, "commits")
+    if folder_exists(spark, own):
+        commits = commits.unionByName(spark.read.parquet(own))
+    # One row per topic partition: small however long the topic is.
+    positions = F.broadcast(group_positions(commits, group).drop("group_id"))
     messages = (tables.topic_messages.join(positions, ["topic", "partition"], "left")
                 .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
                 .drop("position"))
-    root = target or work_dir(spark, "resume_load_from_committed")
     readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
     spec = tables.spec
     classified = for_both_sinks(classify_messages(messages, spec, offset), spec).persist(
@@ -150,16 +157,13 @@ def replay_safe_load(spark: SparkSession, source: str, target: str | None = None
     """Load into a position-keyed table so that re-runs and overlapping runs add nothing twice.
 
     Each run stages its batch and inserts only positions the target lacks; rejects
-    are keyed by position the same way. Loading the topic twice here shows that
-    the second run adds nothing.
+    are keyed by position the same way.
     """
     tables = Tables(spark, source)
     root = target or work_dir(spark, "replay_safe_load")
     readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
-    for attempt in range(2):
-        classified = classify_messages(tables.topic_messages, tables.spec, offset)
-        load_replay_safe(classified, tables.spec, readings_path, rejects_path,
-                         os.path.join(root, "staging", str(attempt)))
+    classified = classify_messages(tables.topic_messages, tables.spec, offset)
+    load_replay_safe(classified, tables.spec, readings_path, rejects_path, os.path.join(root, "staging", uuid.uuid4().hex))
     return _read_back(spark, readings_path, tables.spec)
 
 

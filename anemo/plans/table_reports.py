@@ -59,7 +59,7 @@ def gear_temp_zscore_anomalies(spark: SparkSession, source: str, threshold: floa
             .select("id", "turbine_id", "gear_temp", z.alias("z")).filter(F.abs("z") > threshold))
 
 
-def iterative_outlier_trim(spark: SparkSession, source: str, k: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def iterative_outlier_trim(spark: SparkSession, source: str, k: float = 3.0) -> DataFrame:
     """Per turbine: repeatedly drop power values beyond k population deviations until none go.
 
     Every kept set is all of a turbine's values within some interval, so a
@@ -78,7 +78,7 @@ def iterative_outlier_trim(spark: SparkSession, source: str, k: float = 3.0, max
             F.max("v").alias("hi" + suffix))
 
     state = summarize(values, "").withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         active = state.filter(~F.col("done")).select("turbine_id", "lo", "hi", "mean", "std")
         if active.isEmpty():
             break

@@ -16,7 +16,7 @@ from ..functions.text import PY_WHITESPACE, value_hash
 from ..functions.time import MICROS_PER_DAY, SOURCE_OFFSET, seconds_between, utc_date, utc_hour
 from ..operators.classify import classify_messages
 from ..operators.sequence import running_max_before, time_bucket, with_previous
-from ..session import work_dir
+from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.sinks import folder_exists
 from ..sources.tables import Tables
 from .load import group_positions
@@ -166,14 +166,13 @@ def archive_topic_raw(spark: SparkSession, source: str, archive: str | None = No
     tables = Tables(spark, source)
     path = archive or os.path.join(work_dir(spark, "archive_topic_raw"), "archive")
     m = tables.topic_messages.withColumn("publish_date", utc_date("timestamp"))
-    for _ in range(2):
-        batch = m
-        if folder_exists(spark, path):
-            # Joining on the partition column too lets Spark prune the archive to
-            # the dates being written (dynamic partition pruning).
-            present = spark.read.parquet(path).select("publish_date", "topic", "partition", "offset")
-            batch = batch.join(present, ["publish_date", "topic", "partition", "offset"], "left_anti")
-        batch.write.mode("append").partitionBy("publish_date").parquet(path)
+    if folder_exists(spark, path):
+        # Joining on the partition column too lets Spark prune the archive to
+        # the dates being written (dynamic partition pruning).
+        present = spark.read.parquet(path).select("publish_date", "topic", "partition", "offset")
+        m = m.join(present, ["publish_date", "topic", "partition", "offset"], "left_anti")
+    # One task writes a date, unless it is large: then Spark splits it.
+    m.hint("rebalance", "publish_date").write.mode("append").partitionBy("publish_date").parquet(path)
     archived = spark.read.parquet(path)
     return archived.groupBy("topic", "partition", "publish_date").agg(
         F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"),
@@ -229,10 +228,13 @@ def top_turbines_by_readings(spark: SparkSession, source: str, top: int = 10) ->
     """The ``top`` turbines by loaded readings, with their share of all loaded readings."""
     rows = _topic_rows(spark, source).filter(F.col("turbine_id").isNotNull())
     counts = rows.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("readings"))
-    ranked = counts.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("readings").desc(), F.col("turbine_id").asc())))
-    ranked = ranked.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy()))
-    return ranked.filter(F.col("rank") <= top).select(F.col("rank").cast("int"), "turbine_id", "readings", "share")
+    ensure_checkpoint_dir(spark)
+    counts = counts.checkpoint()  # read twice: for the total and for the leaders
+    total = counts.agg(F.sum("readings")).first()[0]
+    # Only the leaders are ranked; the other turbines never meet in one task.
+    order = [F.col("readings").desc(), F.col("turbine_id").asc()]
+    ranked = counts.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.withColumn("share", F.col("readings") / F.lit(total)).select(F.col("rank").cast("int"), "turbine_id", "readings", "share")
 
 
 def turbine_label_variants(spark: SparkSession, source: str) -> DataFrame:

@@ -23,18 +23,20 @@ def _fs_path(spark: SparkSession, path: str):
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any file system Hadoop can reach."""
-    if "://" not in path:
-        return os.path.exists(path)
     fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file, not a folder of files."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     if not folder_exists(spark, path):
         return []
-    if "://" not in path:
-        return sorted(os.listdir(path))
     fs, hpath = _fs_path(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
@@ -107,14 +109,16 @@ def append_new_positions_jdbc(batch: DataFrame, url: str, table: str, staging_ta
     target to carry topic, partition and offset columns beside the readings.
     """
     props = dict(properties or {})
-    batch.write.mode("overwrite").jdbc(url, staging_table, properties=props)
+    # Topic names have 249 characters at most; a bounded type can be compared and indexed.
+    types = "topic VARCHAR(249)"
+    batch.write.mode("overwrite").option("createTableColumnTypes", types).jdbc(url, staging_table, properties=props)
     # Creates the target with the batch's columns the first time; adds no rows.
-    batch.limit(0).write.mode("append").jdbc(url, table, properties=props)
+    batch.limit(0).write.mode("append").option("createTableColumnTypes", types).jdbc(url, table, properties=props)
     spark = batch.sparkSession
     cols = ", ".join(f'"{c}"' for c in batch.columns)
     statement = (
         f'INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging_table} s WHERE NOT EXISTS '
-        f'(SELECT 1 FROM {table} t WHERE CAST(t."topic" AS VARCHAR(255)) = CAST(s."topic" AS VARCHAR(255)) '
+        f'(SELECT 1 FROM {table} t WHERE t."topic" = s."topic" '
         f'AND t."partition" = s."partition" AND t."offset" = s."offset")')
     jvm = spark.sparkContext._jvm
     java_props = jvm.java.util.Properties()

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import FieldSpec
+from .sinks import folder_exists
 
 TURBINE_LOG = "turbine_log"
 TOPIC_MESSAGES = "topic_messages"
@@ -20,19 +21,6 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    Parsing and validating payloads is CPU-bound; a table stored as a few large
-    row groups would otherwise be parsed by a few tasks. Large inputs already
-    have more splits than cores and are left as they are.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Tables:
     """Lazy access to the ingestion tables kept in one folder.
 
@@ -54,22 +42,22 @@ class Tables:
 
     @property
     def turbine_log(self) -> DataFrame:
-        return spread(self.read(TURBINE_LOG))
+        return self.read(TURBINE_LOG)
 
     @property
     def topic_messages(self) -> DataFrame:
-        return spread(self.read(TOPIC_MESSAGES))
+        return self.read(TOPIC_MESSAGES)
 
     @property
     def stored_readings(self) -> DataFrame:
-        return spread(self.read(STORED_READINGS))
+        return self.read(STORED_READINGS)
 
     @property
     def committed_offsets(self) -> DataFrame:
-        return spread(self.read(COMMITTED_OFFSETS))
+        return self.read(COMMITTED_OFFSETS)
 
     @cached_property
     def spec(self) -> FieldSpec:
-        if os.path.exists(self.path(FIELD_SPECS)) or "://" in self.folder:
+        if folder_exists(self.spark, self.path(FIELD_SPECS)):
             return FieldSpec.from_table(self.read(FIELD_SPECS))
         return FieldSpec.default()
