@@ -31,7 +31,7 @@ def words(text: str | None) -> list[bytes]:
 
 def _pack(ids: np.ndarray, first: int, count: int, bits: int) -> np.ndarray:
     """One integer of ``count`` words for every suffix, starting ``first`` words in; ids end in padding."""
-    n = len(ids) - first - count + 1
+    n = max(0, len(ids) - first - count + 1)
     key = ids[first:first + n].copy()
     for j in range(1, count):
         key <<= bits
