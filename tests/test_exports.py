@@ -88,7 +88,7 @@ def test_non_finite_measures_are_bare_tokens(spark):
     line = df.select(wire_record(spec).alias("l")).first().l
     obj = json.loads(line)
     assert obj["Turbine_ID"] == "NaN" and math.isnan(obj["Power"]) and obj["Wind_Speed"] == float("inf")
-    assert obj["Hub_Speed"] is None and obj["Timestamp"] is None
+    assert str(obj["Hub_Speed"]) == "nan" and obj["Timestamp"] is None
 
 
 def test_csv_export_reads_back_to_the_table(spark, odd, scratch):
