@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from ..sources.tables import table_path
 from . import archive, contamination, lines, packing, quality, secrets, shards, simhash, toxicity, urls
+from .store import import_on_workers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    import_on_workers(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

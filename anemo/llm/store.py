@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
 
+SOURCE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
@@ -16,3 +20,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, job)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def import_on_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package where the driver found it, if it is not installed there.
+
+    Call it before an operator is built. Where workers do not share the driver's
+    file system, install the package on them.
+    """
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if SOURCE_ROOT not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([SOURCE_ROOT, *filter(None, known)])
