@@ -94,10 +94,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def byte_balanced_shards(spark: SparkSession, folder: str, shards_wanted: int = 8) -> DataFrame:
     """Per document: its shard of eight with nearly equal bytes, and its place there."""
     text = F.coalesce("text", F.lit(""))
-    placed = shards.shard_by_bytes(_table(spark, folder, "documents"), shards_wanted)
-    return placed.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
-                         F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-                         F.lit(None).cast("int").alias("grown_shard"))
+    # Taken before the exchange, so that the texts themselves stay where they are.
+    docs = _table(spark, folder, "documents").withColumns(
+        {"size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text)})
+    return shards.shard_by_bytes(docs, shards_wanted).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 # Host, path beginning, verdict.
