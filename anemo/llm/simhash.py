@@ -4,8 +4,9 @@ Two fingerprints that differ in r bits differ by at most r in their population
 counts, and so do the sums over their two halves. Fingerprints are dealt into
 tiles by the population counts of the halves; only tile pairs within the radius
 meet, where numpy compares them by exclusive-or and bit count. Equal fingerprints
-are merged first, so copies cost nothing, and each task reports a spanning forest
-of its links instead of all pairs.
+are merged first, so copies cost nothing. Tiles that hold too many fingerprints for
+one task are split into parts that meet pairwise. Each task reports a spanning
+forest of its links instead of all pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from .store import written
 SEED = 42
 # Fingerprints compared at once: a block of 8 MB stays in the processor's cache.
 ROWS, COLUMNS = 256, 4096
+# Fingerprints of one tile that a task compares with their neighbours; larger tiles are split.
+TILE_ROWS = 1 << 16
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -71,13 +74,16 @@ def _unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
 
 
-def link_tile(bits: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
-    """Forest over one tile (``home``) and its visitors: for each fingerprint the lowest position linked to it."""
+def link_tile(bits: np.ndarray, home: np.ndarray, max_bits: int, within: bool = True) -> np.ndarray:
+    """Forest over one tile (``home``) and its visitors: for each fingerprint the lowest position linked to it.
+
+    Home meets all visitors, and itself too unless ``within`` is false.
+    """
     parent = np.arange(len(bits))
     own, other = np.flatnonzero(home), np.flatnonzero(~home)
     for a in range(0, len(own), ROWS):
         rows = own[a:a + ROWS]
-        against = np.concatenate([own[a:], other])
+        against = np.concatenate([own[a:], other]) if within else other
         for b in range(0, len(against), COLUMNS):
             columns = against[b:b + COLUMNS]
             near = np.bitwise_count(bits[rows, None] ^ bits[None, columns]) <= max_bits
@@ -90,34 +96,55 @@ def _links(max_bits: int):
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("rep")
         rep = tile["rep"].to_numpy()
-        root = link_tile(tile["fingerprint"].to_numpy().view(np.uint64), tile["home"].to_numpy(), max_bits)
+        root = link_tile(tile["fingerprint"].to_numpy().view(np.uint64), tile["home"].to_numpy(), max_bits,
+                         within=len(tile) > 0 and tile["row"].iat[0] == tile["column"].iat[0])
         linked = root != np.arange(len(root))
         return pd.DataFrame({"src": rep[linked], "dst": rep[root[linked]]})
     return link
 
 
+def _meetings(distinct: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+    """(fingerprint, rep, home, low, high, row, column): who meets in which task, for every pair that may link.
+
+    A pair of tiles meets in the lower one: half of the offsets within the radius, and
+    the tile itself. A tile in n parts takes n x n tasks: part ``row`` of the tile
+    meets part ``column`` of its visitors and of its own later parts.
+    """
+    offsets = [o for o in product(range(-max_bits, max_bits + 1), repeat=2) if sum(map(abs, o)) <= max_bits and o >= (0, 0)]
+    low = F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)))
+    high = F.bit_count(F.shiftrightunsigned("fingerprint", 32))
+    visits = F.array(*(F.struct((low - F.lit(a)).alias("low"), (high - F.lit(b)).alias("high"),
+                                F.lit((a, b) == (0, 0)).alias("own")) for a, b in offsets))
+    # At most 33 x 33 tiles: the counts of set bits in two halves of 32.
+    tiles = (distinct.groupBy(low.alias("low"), high.alias("high"))
+             .agg((F.ceil(F.count(F.lit(1)) / tile_rows)).cast("int").alias("parts")))
+    dealt = distinct.select("fingerprint", "rep", F.inline(visits)).join(F.broadcast(tiles), ["low", "high"])
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    as_home = F.transform(parts, lambda p: F.struct(F.lit(True).alias("home"), part.alias("row"), p.alias("column")))
+    as_visitor = F.transform(parts, lambda p: F.struct(F.lit(False).alias("home"), p.alias("row"), part.alias("column")))
+    later = F.filter(as_visitor, lambda m: m["row"] < m["column"])
+    return dealt.select("fingerprint", "rep", "low", "high",
+                        F.inline(F.when(F.col("own"), F.concat(as_home, later)).otherwise(as_visitor)))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", tile_rows: int = TILE_ROWS) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked by chains of near fingerprints.
 
     Two documents link when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest id reachable, the document's own if none is
     smaller. Null and empty texts have fingerprint 0 and link like any other. Ids
     are longs; a row without id takes part in no link and has no component. An
-    empty table gives an empty result; other columns are ignored.
+    empty table gives an empty result; other columns are ignored. ``tile_rows``
+    bounds what one task compares and does not change the result.
     """
     marked = written(fingerprints(docs, shingle_words, id_col, text_col)
                      .withColumnRenamed(id_col, "doc").withColumn("doc", F.col("doc").cast("long")), "simhash")
     distinct = written(marked.dropna().groupBy("fingerprint").agg(F.min("doc").alias("rep"), F.count(F.lit(1)).alias("n")),
                        "simhash-distinct")
-    # A pair of tiles meets in the lower one: half of the offsets within the radius, and the tile itself.
-    offsets = [o for o in product(range(-max_bits, max_bits + 1), repeat=2) if sum(map(abs, o)) <= max_bits and o >= (0, 0)]
-    low = F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)))
-    high = F.bit_count(F.shiftrightunsigned("fingerprint", 32))
-    visits = F.array(*(F.struct((low - F.lit(a)).alias("low"), (high - F.lit(b)).alias("high"),
-                                F.lit((a, b) == (0, 0)).alias("home")) for a, b in offsets))
-    dealt = distinct.select("fingerprint", "rep", F.inline(visits))
-    links = dealt.groupBy("low", "high").applyInPandas(_links(max_bits), "src long, dst long")
+    links = (_meetings(distinct, max_bits, tile_rows).groupBy("low", "high", "row", "column")
+             .applyInPandas(_links(max_bits), "src long, dst long"))
     grouped = connected_components(links)
     classes = (distinct.join(grouped, distinct["rep"] == grouped["node"], "left")
                .where("n > 1 or component is not null")

@@ -60,8 +60,24 @@ def test_near_copies_are_linked_as_by_comparing_all_pairs(spark):
         for b in prints:
             if (prints[a] ^ prints[b]).bit_count() <= 3:
                 parent[max(root(a), root(b))] = min(root(a), root(b))
-    got = simhash.near_copies(documents(spark, rows)).collect()
-    assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == {i: (prints[i], root(i)) for i in prints}
+    for tile_rows in (simhash.TILE_ROWS, 1):  # whole tiles, and tiles split as far as they go
+        got = simhash.near_copies(documents(spark, rows), tile_rows=tile_rows).collect()
+        assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in got} == {i: (prints[i], root(i)) for i in prints}
+
+
+def test_split_tiles_link_every_near_pair(spark):
+    # Made-up fingerprints of few set bits, so that all lie in few tiles and many are near.
+    prints = sorted({1 << a | 1 << b | 1 << c for a in range(0, 40, 3) for b in range(1, 50, 7) for c in range(2, 60, 9)})
+    table = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "fingerprint long, rep long")
+    met = collections.Counter()
+    for tile in simhash._meetings(table, 2, 40).toPandas().groupby(["low", "high", "row", "column"]):
+        (_, _, row, column), rows = tile
+        home = rows[rows.home].rep.tolist()
+        pairs = [(a, b) for a in home for b in rows[~rows.home].rep]
+        pairs += [(a, b) for a in home for b in home if a < b] if row == column else []
+        met.update((min(p), max(p)) for p in pairs)
+    near = {(i, j) for j, b in enumerate(prints) for i, a in enumerate(prints[:j]) if (a ^ b).bit_count() <= 2}
+    assert near <= met.keys() and max(met.values()) == 1
 
 
 def test_benchmark_passages_as_by_looking_at_every_window(spark):
