@@ -74,7 +74,8 @@ def export_parquet_by_day(spark: SparkSession, source: str, out_dir: str | None
     readings = Tables(spark, source).stored_readings
     path = os.path.join(out_dir or work_dir(spark, "export_parquet_by_day"), "by_day")
     out = readings.withColumn("local_date", local_date("timestamp", offset))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task writes a date, unless it is large: then Spark splits it.
+    (out.hint("rebalance", "local_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(path))
     back = spark.read.parquet(path)
     return back.groupBy("local_date").agg(F.count(F.lit(1)).alias("readings"), F.min("id").alias("min_id"),

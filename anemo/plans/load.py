@@ -12,12 +12,13 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import SOURCE_OFFSET
 from ..operators.classify import classify_messages, for_both_sinks, load_rejects, stored_readings
 from ..operators.ids import assign_row_ids
+from ..operators.joins import measured
 from ..schema import POSITION_COLUMNS, REJECT_SCHEMA, FieldSpec
 from ..session import work_dir
 from ..sources.sinks import append_new_positions_parquet, append_parquet, folder_exists, latest_version
@@ -83,6 +84,12 @@ def route_rejects(spark: SparkSession, source: str, target: str | None = None,
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
+def published_between(start: str, end: str) -> Column:
+    """Whether a message was published in [start, end), both UTC."""
+    lo, hi = (F.to_timestamp(F.lit(t + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX") for t in (start, end))
+    return (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
+
+
 def load_time_range(spark: SparkSession, source: str, start: str = "2026-02-03 00:00:00",
                     end: str = "2026-02-04 00:00:00", target: str | None = None,
                     offset: str = SOURCE_OFFSET) -> DataFrame:
@@ -93,9 +100,7 @@ def load_time_range(spark: SparkSession, source: str, start: str = "2026-02-03 0
     ``startingOffsetsByTimestamp`` and ``endingOffsetsByTimestamp``.
     """
     tables = Tables(spark, source)
-    lo = F.to_timestamp(F.lit(start + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    hi = F.to_timestamp(F.lit(end + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-    messages = tables.topic_messages.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    messages = tables.topic_messages.filter(published_between(start, end))
     readings_path, rejects_path = _sink_dirs(spark, "load_time_range", target)
     return load_messages(messages, tables.spec, readings_path, rejects_path, offset)
 
@@ -114,6 +119,36 @@ def group_positions(commits: DataFrame, group: str | None = None) -> DataFrame:
     return commits.groupBy("group_id", "topic", "partition").agg(latest.alias("position"))
 
 
+def bounded_topic_read(spark: SparkSession, source: str, group: str = "readings-loader",
+                       start: str = "2026-02-03 00:00:00", end: str = "2026-02-04 00:00:00") -> DataFrame:
+    """The offset ranges that hold what a group has yet to read, and what was published in [start, end) UTC.
+
+    Per selection (committed, time) and topic partition: the smallest range holding
+    all selected messages, how many those are and how many messages the range holds.
+    A partition without any has an empty range at its end. ``kafka_offsets`` turns
+    such ranges into the bounds of a Kafka read.
+    """
+    tables = Tables(spark, source)
+    messages = tables.topic_messages.select("topic", "partition", "offset", "timestamp")
+    positions = measured(group_positions(tables.committed_offsets, group).drop("group_id"))
+    unread = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
+    selections = F.array(F.struct(F.lit("committed").alias("selection"), unread.alias("_in")),
+                         F.struct(F.lit("time").alias("selection"), published_between(start, end).alias("_in")))
+    chosen = messages.join(positions, ["topic", "partition"], "left").select(
+        "topic", "partition", "offset", F.inline(selections))
+    picked = F.when(F.col("_in"), F.col("offset"))
+    after = F.max("offset") + 1
+    ranges = measured(chosen.groupBy("selection", "topic", "partition").agg(
+        F.coalesce(F.min(picked), after).alias("start_offset"), F.coalesce(F.max(picked) + 1, after).alias("end_offset"),
+        F.count(picked).alias("selected_messages")))
+    inside = (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
+    read = (messages.select("topic", "partition", "offset").join(ranges, ["topic", "partition"]).filter(inside)
+            .groupBy("selection", "topic", "partition").agg(F.count(F.lit(1)).alias("_read")))
+    return ranges.join(read, ["selection", "topic", "partition"], "left").select(
+        "selection", "topic", "partition", "start_offset", "end_offset", "selected_messages",
+        F.coalesce("_read", F.lit(0)).alias("read_messages"))
+
+
 def resume_load_from_committed(spark: SparkSession, source: str, group: str = "readings-loader",
                                target: str | None = None, offset: str = SOURCE_OFFSET) -> DataFrame:
     """Load only the messages at or above the group's committed positions, then commit the new ones.

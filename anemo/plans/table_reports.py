@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import finite, finite_or_null, usable
-from ..functions.time import SOURCE_OFFSET, local_date, seconds_between, utc_hour
+from ..functions.time import MICROS_PER_HOUR, SOURCE_OFFSET, local_date, seconds_between, utc_hour
+from ..operators.joins import measured
 from ..operators.sequence import DEFAULT_BUCKET_MICROS, running_count, time_bucket, trailing_mean, with_previous
 from ..sources.tables import Tables
 
@@ -55,7 +56,7 @@ def gear_temp_zscore_anomalies(spark: SparkSession, source: str, threshold: floa
     stats = df.groupBy("turbine_id").agg(F.avg("gear_temp").alias("_mean"),
                                          F.stddev_pop("gear_temp").alias("_std"))
     z = (F.col("gear_temp") - F.col("_mean")) / F.col("_std")
-    return (df.join(stats.filter(F.col("_std") > 0), "turbine_id")
+    return (df.join(measured(stats.filter(F.col("_std") > 0)), "turbine_id")
             .select("id", "turbine_id", "gear_temp", z.alias("z")).filter(F.abs("z") > threshold))
 
 
@@ -82,7 +83,7 @@ def iterative_outlier_trim(spark: SparkSession, source: str, k: float = 3.0) ->
         active = state.filter(~F.col("done")).select("turbine_id", "lo", "hi", "mean", "std")
         if active.isEmpty():
             break
-        kept = values.join(active, "turbine_id").filter(
+        kept = values.join(measured(active), "turbine_id").filter(
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
             & (F.abs(F.col("v") - F.col("mean")) <= F.lit(k) * F.col("std")))
         nxt = summarize(kept.select("turbine_id", "v"), "2")
@@ -224,19 +225,23 @@ def turbine_activity_sessions(spark: SparkSession, source: str, minutes: int = 1
                               bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Sessions of a turbine's readings separated by silences longer than ``minutes``.
 
-    Session numbers are running counts of session starts, carried across time
-    buckets; a session spanning many buckets is then one grouped aggregate.
+    Readings are first reduced to one row per turbine and time. Session numbers are
+    running counts of session starts, carried across time buckets; a session
+    spanning many buckets is then one grouped aggregate.
     """
-    df = _with_turbine_and_time(_readings(spark, source)).select("id", "turbine_id", "timestamp", "power")
+    power = usable("power")
+    df = _with_turbine_and_time(_readings(spark, source)).groupBy("turbine_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("_readings"), F.count(power).alias("_powers"), F.sum(power).alias("_power"))
     df = df.withColumn("_bucket", time_bucket("timestamp", bucket_micros))
-    order = ["timestamp", "id"]
+    order = ["timestamp"]
     df = with_previous(df, ["turbine_id"], order, ["timestamp"])
     starts = F.col("prev_timestamp").isNull() | (seconds_between("timestamp", "prev_timestamp") > minutes * 60)
     df = df.withColumn("_start", starts)
     df = running_count(df, ["turbine_id"], order, "_start", "_session")
     return df.groupBy("turbine_id", "_session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"), F.avg(usable("power")).alias("avg_power")).drop("_session")
+        F.sum("_readings").alias("readings"),
+        (F.sum("_power") / F.nullif(F.sum("_powers"), F.lit(0))).alias("avg_power")).drop("_session")
 
 
 def sliding_window_power(spark: SparkSession, source: str) -> DataFrame:
@@ -250,7 +255,7 @@ def sliding_window_power(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rolling_power_last_10(spark: SparkSession, source: str, rows: int = 10,
-                          bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                          bucket_micros: int = MICROS_PER_HOUR // 60) -> DataFrame:
     """Every reading with the mean power of its turbine's last ``rows`` readings up to it."""
     df = _with_turbine_and_time(_readings(spark, source)).select(
         "id", "turbine_id", "timestamp", usable("power").alias("_power"))
@@ -281,10 +286,11 @@ def _copy_candidates(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFra
 
     Only the 16-byte content hash is shuffled to find repeated hashes (with
     map-side combine); rows are then split by a semi and an anti join with that
-    set, which AQE broadcasts when it is small, so unique rows never move.
+    set. While the set is small it is broadcast, and unique rows never move.
     """
     keyed = df.withColumn("_h", _content_hash(df, cols))
     repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    repeated = measured(repeated)
     maybe = keyed.join(repeated, "_h", "left_semi").drop("_h")
     unique = keyed.join(repeated, "_h", "left_anti").drop("_h")
     return maybe, unique

@@ -15,6 +15,7 @@ from ..functions.payload import decode_utf8
 from ..functions.text import PY_WHITESPACE, value_hash
 from ..functions.time import MICROS_PER_DAY, SOURCE_OFFSET, seconds_between, utc_date, utc_hour
 from ..operators.classify import classify_messages
+from ..operators.joins import measured
 from ..operators.sequence import running_max_before, time_bucket, with_previous
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.sinks import folder_exists
@@ -61,7 +62,7 @@ def duplicate_payloads(spark: SparkSession, source: str) -> DataFrame:
     m = Tables(spark, source).topic_messages.filter(F.col("value").isNotNull())
     m = m.withColumn("_h", value_hash(F.col("value")))
     repeated = m.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    dups = m.join(repeated, "_h", "left_semi")
+    dups = m.join(measured(repeated), "_h", "left_semi")
     agg = dups.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"), F.countDistinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_published"), F.max("timestamp").alias("last_published"))
@@ -77,7 +78,7 @@ def consumer_lag(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = Tables(spark, source)
     m = tables.topic_messages.select("topic", "partition", "offset")
-    positions = group_positions(tables.committed_offsets)
+    positions = measured(group_positions(tables.committed_offsets))
     parts = m.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
                                                 F.count(F.lit(1)).alias("_all"))
     groups = tables.committed_offsets.select("group_id").distinct()

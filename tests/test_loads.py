@@ -87,6 +87,20 @@ def test_append_with_row_ids_continues_without_gaps(spark, small, scratch):
     assert sorted((r.id, r.offset) for r in second) == sorted((r.id, r.offset) for r in first)
 
 
+def test_state_is_the_latest_candidate_of_each_turbine(spark, small, scratch):
+    tables = Tables(spark, small)
+    candidates = [((r.timestamp, 0, r.id, 0), r) for r in tables.stored_readings.collect() if r.timestamp]
+    candidates += [((r.timestamp, 1, r.offset, r.partition), r) for r in load.topic_readings(spark, small).collect() if r.timestamp]
+    best = {}
+    for rank, row in candidates:
+        if row.turbine_id is not None and (row.turbine_id not in best or rank > best[row.turbine_id][0]):
+            best[row.turbine_id] = rank, row
+    got = load.upsert_turbine_state(spark, small, target=scratch).collect()
+    measures = tables.spec.measure_columns
+    assert {r.turbine_id: (r.timestamp, r.source, r.ref, *(repr(r[c]) for c in measures)) for r in got} == {
+        t: (rank[0], ("table", "topic")[rank[1]], rank[2], *(repr(row[c]) for c in measures)) for t, (rank, row) in best.items()}
+
+
 def test_upsert_state_is_idempotent(spark, small, scratch):
     once = rows_of(load.upsert_turbine_state(spark, small, target=scratch))
     twice = rows_of(load.upsert_turbine_state(spark, small, target=scratch))

@@ -2,7 +2,11 @@
 
 import re
 
+import pytest
+
 from anemo.operators.classify import classify_lines, classify_messages, load_rejects, stored_readings
+from anemo.operators.joins import measured
+from anemo.plans import table_reports, topic_reports
 from anemo.sources.tables import Tables
 
 
@@ -31,3 +35,27 @@ def test_publish_path_is_narrow(spark, small):
     plan = _plan(classify_lines(Tables(spark, small).read("turbine_log")).filter("publish_outcome = 'published'"))
     _checks(plan)
     assert len(re.findall(r"from_json\(", plan)) == 2, plan
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """As if no table were small by Spark's own estimate."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("job", [table_reports.gear_temp_zscore_anomalies, table_reports.dedupe_readings,
+                                 topic_reports.duplicate_payloads])
+def test_rows_stay_in_place_when_what_they_are_joined_with_is_small(spark, small, large_tables, job):
+    plan = _plan(job(spark, small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_what_is_not_small_is_not_broadcast(spark, large_tables):
+    rows = spark.range(100)
+    assert "BroadcastHashJoin" in _plan(rows.join(measured(spark.range(10)), "id"))
+    assert "BroadcastHashJoin" not in _plan(rows.join(measured(spark.range(10), max_bytes=10), "id"))
