@@ -13,6 +13,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 SOURCE_OFFSET = "-06:00"
 WIRE_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 WIRE_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Other ISO 8601 spellings: T or a space, fractions, Z or an offset.
+ISO_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,6 +35,13 @@ def parse_wire_time(text: Column | str, offset: str = SOURCE_OFFSET) -> Column:
     return F.when(text.rlike(WIRE_TIME_REGEX), parsed)
 
 
+def parse_iso_time(text: Column | str, offset: str = SOURCE_OFFSET) -> Column:
+    """An ISO 8601 date and time as an instant; local time at ``offset`` if the text names no zone of its own."""
+    text = _col(text)
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit(offset)))
+    return F.when(text.rlike(ISO_TIME_REGEX), zoned.try_cast("timestamp"))
+
+
 def floor_to(ts: Column | str, micros: int) -> Column:
     """Truncate an instant to a multiple of ``micros`` since the epoch (UTC buckets)."""
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(micros)).cast("long") * F.lit(micros))

@@ -18,8 +18,8 @@ from ..functions.payload import decode_utf8, typed_fields
 from ..functions.text import (extra_non_finite, is_blank, object_probe_input, object_probe_parse,
                               object_probe_whole, probe_canonical, probe_digest, probe_input, probe_is_json,
                               probe_parse, starts_object, strip_json_whitespace, strip_line)
-from ..functions.time import SOURCE_OFFSET
-from ..schema import POSITION_COLUMNS, FieldSpec
+from ..functions.time import SOURCE_OFFSET, parse_iso_time
+from ..schema import POSITION_COLUMNS, TIME_COLUMN, FieldSpec
 
 _INTERNAL = ("_text", "_probe", "_is_json", "_is_object", "_raw", "_bad_number", "_bad_time")
 
@@ -153,6 +153,20 @@ def load_rejects(classified: DataFrame) -> DataFrame:
         F.col("value").alias("payload"), *POSITION_COLUMNS)
 
 
+def recovered_readings(rejects: DataFrame, spec: FieldSpec, offset: str = SOURCE_OFFSET) -> DataFrame:
+    """Position and typed columns of rejects whose only fault is another ISO 8601 spelling of the timestamp.
+
+    ``rejects`` are rows of ``load_rejects``; all others stay out.
+    """
+    late = rejects.where("reject_reason = 'bad_timestamp'").select(
+        *POSITION_COLUMNS, strip_json_whitespace(decode_utf8("payload")).alias("_text"))
+    parsed = with_parsed_object(late, "_text", spec.raw_struct())
+    typed, _, _ = typed_fields(F.col("_raw"), spec, offset)
+    instant = parse_iso_time(F.col("_raw")[spec.by_column(TIME_COLUMN).wire_key], offset)
+    columns = [instant.alias(c) if c == TIME_COLUMN else t for c, t in zip(spec.columns, typed)]
+    return parsed.select(*POSITION_COLUMNS, *columns).where(F.col(TIME_COLUMN).isNotNull())
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give every log line its publish outcome: blank, invalid_json or published.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import SOURCE_OFFSET
-from ..operators.classify import classify_messages, for_both_sinks, load_rejects, stored_readings
+from ..operators.classify import classify_messages, for_both_sinks, load_rejects, recovered_readings, stored_readings
 from ..operators.ids import assign_row_ids
 from ..operators.joins import measured
 from ..schema import POSITION_COLUMNS, REJECT_SCHEMA, FieldSpec
@@ -84,6 +84,29 @@ def route_rejects(spark: SparkSession, source: str, target: str | None = None,
     return spark.read.schema(REJECT_SCHEMA).parquet(path)
 
 
+def recover_rejected_readings(spark: SparkSession, source: str, target: str | None = None,
+                              offset: str = SOURCE_OFFSET) -> DataFrame:
+    """Store the readings that were rejected only for another ISO 8601 spelling of their timestamp.
+
+    Loads the topic first, replay-safe. Recovered rows join the readings table, once
+    per position however often this runs; the rejects that remain are written as a new
+    version under ``remaining_rejects``. Returns the recovered rows.
+    """
+    tables = Tables(spark, source)
+    spec = tables.spec
+    root = target or work_dir(spark, "recover_rejected_readings")
+    readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
+    staging = os.path.join(root, "staging", uuid.uuid4().hex)
+    load_replay_safe(classify_messages(tables.topic_messages, spec, offset), spec, readings_path, rejects_path, staging)
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)
+    recovered_path = os.path.join(staging, "recovered")
+    append_new_positions_parquet(recovered_readings(rejects, spec, offset), readings_path, recovered_path)
+    recovered = _read_back(spark, recovered_path, spec)
+    _, remaining = latest_version(spark, os.path.join(root, "remaining_rejects"))
+    rejects.join(recovered.select(*POSITION_COLUMNS), POSITION_COLUMNS, "left_anti").write.parquet(remaining)
+    return recovered
+
+
 def published_between(start: str, end: str) -> Column:
     """Whether a message was published in [start, end), both UTC."""
     lo, hi = (F.to_timestamp(F.lit(t + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX") for t in (start, end))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schema import POSITION_COLUMNS
 
@@ -80,6 +81,19 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     writer.jdbc(url, table, mode="append", properties=properties or {})
 
 
+def without_positions(batch: DataFrame, present: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The rows of ``batch`` whose position ``present`` lacks.
+
+    Only positions within the batch's offset range of each topic partition are
+    compared, so a new batch is not checked against all that came before.
+    """
+    keys = keys or POSITION_COLUMNS
+    # One row per topic partition.
+    reach = F.broadcast(batch.groupBy("topic", "partition").agg(F.min("offset").alias("_from"), F.max("offset").alias("_to")))
+    near = present.select(*keys).join(reach, ["topic", "partition"]).where("offset between _from and _to")
+    return batch.join(near.select(*keys), keys, "left_anti")
+
+
 def append_new_positions_parquet(batch: DataFrame, target: str, staging: str,
                                  keys: list[str] | None = None) -> None:
     """Replay-safe append: stage the batch, then add only positions the target lacks.
@@ -93,11 +107,7 @@ def append_new_positions_parquet(batch: DataFrame, target: str, staging: str,
     batch.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     if folder_exists(spark, target):
-        present = spark.read.parquet(target).select(*keys)
-        # Restrict the comparison to partitions the batch touches.
-        touched = staged.select("topic", "partition").distinct()
-        present = present.join(touched, ["topic", "partition"], "left_semi")
-        staged = staged.join(present, keys, "left_anti")
+        staged = without_positions(staged, spark.read.parquet(target), keys)
     staged.dropDuplicates(keys).write.mode("append").parquet(target)
 
 
