@@ -5,8 +5,8 @@ the trie keeps, for every trie node still in reach, the edits spent so far, so
 all terms within the allowed distance are found in one pass and most words are
 given up after a few letters. Each hit is judged in its window of words: hits
 inside quotation marks or beside a word of reporting count as quoted, others as
-abuse. Labelled documents teach which terms are toxic and how much each kind of
-hit weighs.
+abuse. Labelled documents teach which terms are toxic, which of them resemble
+ordinary words and so count only as spelled, and how much a hit weighs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ QUOTES = frozenset("\"'“”„«»‘’")
 ONE_EDIT, TWO_EDITS = 6, 10
 WINDOW = 5
 LEVELS = 9  # hits of a kind are told apart up to this count
+# What a term used as spelled, misspelled, and only quoted counts. Fixed, as labelled texts may hold none of the last two.
+SHARES = (1.0, 0.8, 0.5)
 STEM_LETTERS = (4, 5, 6, 7)  # lengths at which a stem may stand for all words that begin with it
 MEMORY = 1 << 20  # words remembered per worker
 
@@ -44,28 +46,28 @@ class FuzzyLexicon:
     """All terms within the allowed edit distance of a word, found by one walk over a trie.
 
     A term that ends in ``*`` is a stem: every word that begins with it is a hit.
+    Terms in ``exact`` are hit only as spelled.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], exact: Iterable[str] = ()):
         self.terms = sorted(set(terms))
+        exact = set(exact)
         self.stem = {}
         self.children: list[dict[str, int]] = [{}]
-        self.longest = [0]  # of the terms below a node: bounds the edits worth spending there
-        self.end = [False]
-        self.depth = [0]
-        for term, stem in ((t.rstrip("*"), t.endswith("*")) for t in self.terms):
-            node = 0
-            self.longest[0] = max(self.longest[0], len(term))
+        self.longest = [0]  # of the terms below a node that may be misspelled: bounds the edits worth spending there
+        self.most: list[int | None] = [None]  # edits allowed for the term that ends at a node
+        for term, stem, fixed in ((t.rstrip("*"), t.endswith("*"), t in exact) for t in self.terms):
+            node, length = 0, 0 if fixed else len(term)
+            self.longest[0] = max(self.longest[0], length)
             for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.longest.append(0)
-                    self.end.append(False)
-                    self.depth.append(self.depth[node] + 1)
+                    self.most.append(None)
                 node = self.children[node][letter]
-                self.longest[node] = max(self.longest[node], len(term))
-            self.end[node] = True
+                self.longest[node] = max(self.longest[node], length)
+            self.most[node] = max(self.allowed(length), self.most[node] or 0)
             self.stem[node] = stem or self.stem.get(node, False)
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self._with_skips({0: 0})
@@ -116,7 +118,7 @@ class FuzzyLexicon:
         if states is STEM_HIT:
             near = [0]
         else:
-            near = [edits for node, edits in states if self.end[node] and edits <= self.allowed(self.depth[node])]
+            near = [edits for node, edits in states if (most := self.most[node]) is not None and edits <= most]
         if len(self.known) >= MEMORY:
             self.known.clear()
             self.steps.clear()
@@ -146,34 +148,39 @@ def hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon and logistic weights: intercept, then used, misspelled and quoted terms."""
+    """Lexicon, its terms that count only as spelled, and logistic weights: intercept and hits."""
 
     terms: tuple[str, ...] = SEED_TERMS
-    weights: tuple[float, float, float, float] = (-3.0, 2.0, 1.0, 0.5)
+    weights: tuple[float, float] = (-3.0, 2.0)
+    exact: tuple[str, ...] = ()
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Probability of label 1 for rows of hit counts; never falls as hits are added."""
-        levels = np.log2(1 + np.minimum(counts, LEVELS))
-        return 1 / (1 + np.exp(-(self.weights[0] + levels @ np.array(self.weights[1:]))))
+        return 1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * _level(counts))))
 
 
-def _counting(terms: tuple[str, ...]):
+def _level(counts: np.ndarray) -> np.ndarray:
+    """One measure of used, misspelled and quoted terms, by their shares."""
+    return np.log2(1 + np.minimum(counts, LEVELS) @ np.array(SHARES))
+
+
+def _counting(terms: tuple[str, ...], exact: tuple[str, ...]):
     @F.pandas_udf("used int, misspelled int, quoted int")
     def count(text: pd.Series) -> pd.DataFrame:
-        lexicon = _lexicon(terms)
+        lexicon = _lexicon(terms, exact)
         return pd.DataFrame([hits(t, lexicon) for t in text], columns=["used", "misspelled", "quoted"])
     return count
 
 
-_lexicons: dict[tuple[str, ...], FuzzyLexicon] = {}
+_lexicons: dict[tuple[tuple[str, ...], tuple[str, ...]], FuzzyLexicon] = {}
 
 
-def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
+def _lexicon(terms: tuple[str, ...], exact: tuple[str, ...] = ()) -> FuzzyLexicon:
     """One lexicon per worker and set of terms, with what it remembers of words."""
-    if terms not in _lexicons:
+    if (terms, exact) not in _lexicons:
         _lexicons.clear()
-        _lexicons[terms] = FuzzyLexicon(terms)
-    return _lexicons[terms]
+        _lexicons[terms, exact] = FuzzyLexicon(terms, exact)
+    return _lexicons[terms, exact]
 
 
 def _uses(labelled: DataFrame) -> DataFrame:
@@ -211,10 +218,22 @@ def learn_terms(labelled: DataFrame, min_contexts: int = 4, min_evidence: float
     return sorted(t for t in terms if not any(t[:n] + "*" in terms for n in STEM_LETTERS if n < len(t.rstrip("*"))))
 
 
+def _resembling(labelled: DataFrame, terms: tuple[str, ...]) -> tuple[str, ...]:
+    """The terms that words of clean documents would pass for misspellings of."""
+    @F.pandas_udf("array<string>")
+    def misspelled(text: pd.Series) -> pd.Series:
+        lexicon = _lexicon(terms)
+        return pd.Series([[w for w in set(WORD.findall(t.lower())) if lexicon.distance(w)] for t in text], dtype=object)
+    clean = labelled.where("toxic = 0").select(F.explode(misspelled("text")).alias("word")).distinct()
+    words = [r.word for r in clean.collect()]
+    alone = ((term, FuzzyLexicon([term])) for term in terms)
+    return tuple(term for term, lexicon in alone if any(lexicon.distance(w) for w in words))
+
+
 def _fit(counts: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
     """Logistic regression with a small ridge; more hits never lower the score."""
-    x = np.column_stack([np.ones(len(counts)), np.log2(1 + np.minimum(counts, LEVELS))])
-    share, w = weight / weight.sum(), np.array([-2.0, 1.0, 0.0, 0.0])
+    x = np.column_stack([np.ones(len(counts)), _level(counts)])
+    share, w = weight / weight.sum(), np.array([-2.0, 1.0])
     for _ in range(20_000):
         error = (1 / (1 + np.exp(-x @ w)) - toxic) * share
         w -= 0.2 * (x.T @ error + 1e-4 * w)
@@ -235,12 +254,13 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, id_col
     # Bounded by max_labelled.
     labelled = written(texts.join(F.broadcast(picked), "_id").select("text", "toxic"), "toxicity-labelled")
     terms = tuple(sorted({*SEED_TERMS, *learn_terms(labelled)}))
+    exact = _resembling(labelled, terms)
     level = [F.least(F.col(f"hits.{c}"), F.lit(LEVELS)).alias(c) for c in ("used", "misspelled", "quoted")]
-    rows = np.array([tuple(r) for r in labelled.select("toxic", _counting(terms)("text").alias("hits"))
+    rows = np.array([tuple(r) for r in labelled.select("toxic", _counting(terms, exact)("text").alias("hits"))
                      .select("toxic", *level).groupBy("used", "misspelled", "quoted", "toxic").count().collect()], dtype=float)
     if len(rows) == 0 or len(set(rows[:, 3])) < 2:
-        return ToxicityModel(terms)
-    return ToxicityModel(terms, _fit(rows[:, :3], rows[:, 3], rows[:, 4]))
+        return ToxicityModel(terms, exact=exact)
+    return ToxicityModel(terms, _fit(rows[:, :3], rows[:, 3], rows[:, 4]), exact)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -251,7 +271,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     @F.pandas_udf("toxicity double, used int, misspelled int, quoted int")
     def judge(text: pd.Series) -> pd.DataFrame:
-        lexicon = _lexicon(model.terms)
+        lexicon = _lexicon(model.terms, model.exact)
         counts = np.array([hits(t, lexicon) for t in text], dtype=np.int32).reshape(-1, 3)
         return pd.DataFrame({"toxicity": model.score(counts), "used": counts[:, 0], "misspelled": counts[:, 1],
                              "quoted": counts[:, 2]})

@@ -58,10 +58,23 @@ def test_learned_terms_recognise_unseen_documents(spark):
     scored = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
     assert all((scored[i] >= 0.3) == bool(toxic) for i, toxic in labels)
     assert 0 <= scored[1000] < 0.3
+    # Made-up insults, misspelled or beside a word of reporting; no labelled text holds any such.
+    unseen = documents(spark, [(1, "zwonkkert plofhed"), (2, "he said grublik, zwonkert, plofhead, grublik"), (3, 'the word "grublik"')])
+    scored = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(unseen, model).collect()}
+    assert scored[1] >= 0.3 and scored[2] >= 0.3 > scored[3]
     empty = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert set(empty.terms) == set(toxicity.SEED_TERMS)
 
 
+def test_terms_that_resemble_clean_words_count_only_as_spelled(spark):
+    # Made-up texts: the clean ones hold a word one letter away from a term.
+    rows = [(i, "you worthless idiot, pathetic" if i % 2 else "the sky is apathetic") for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = toxicity.learn(documents(spark, rows), labels)
+    lexicon = toxicity.FuzzyLexicon(model.terms, model.exact)
+    assert lexicon.distance("apathetic") is None and lexicon.distance("pathetic") == 0 and lexicon.distance("worthles") == 1
+
+
 def test_measures_are_those_of_plain_counting(spark):
     rows = texts() + [(5000, "a b c d e f a b c d e g a b c d e"), (5001, "# one\n# one\n \n \n|x|")]
     judged = quality.judge_quality(documents(spark, rows)).collect()
