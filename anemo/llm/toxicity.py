@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from .store import written
 
 WORD = re.compile(r"[^\W\d_]+")
+# A word with digits or symbols in place of letters, as in "w0rthless", and the letter they are all read as.
+DISGUISED = re.compile(r"(?<![^\W\d_])(?:[\d@$]?[^\W\d_]++(?:[\d@$!*#%&+_]++[^\W\d_]++)+|[\d@$][^\W\d_]++)")
+SYMBOL_BEFORE_LETTER = re.compile(r"[\d@$!*#%&+_][^\W\d_]")
+SYMBOL = re.compile(r"[\W\d_]")
+ANY_LETTER = "\u02e3"
 # Common English insults: the lexicon before anything is learned.
 SEED_TERMS = ("idiot", "moron", "stupid", "imbecile", "loser", "scum", "trash", "worthless", "pathetic", "disgusting")
 # Words of reporting: a term beside one is spoken about, not used.
@@ -122,14 +127,34 @@ class FuzzyLexicon:
         if len(self.known) >= MEMORY:
             self.known.clear()
             self.steps.clear()
-        self.known[word] = found = min(near, default=None)
+        found = min(near, default=None)
+        if found is None and ANY_LETTER in word:
+            found = self._disguised(word)
+        self.known[word] = found
         return found
 
+    def _disguised(self, word: str) -> int | None:
+        """Symbols in a word of which most letters stand, if putting letters in their places makes it a term."""
+        symbols = word.count(ANY_LETTER)
+        if 2 * symbols < len(word) and any(
+                len(term) == len(word) and all(a in (b, ANY_LETTER) for a, b in zip(word, term)) for term in self.terms):
+            return symbols
+        return None
+
+    def reveal(self, found: re.Match) -> str:
+        """A disguised word as one word of letters if that is a hit and none of its parts is, else as it stands."""
+        word = SYMBOL.sub(ANY_LETTER, found[0])
+        if self.distance(word) is None or any(self.distance(part) is not None for part in WORD.findall(found[0])):
+            return found[0]
+        return word
+
 
 def hits(text: str | None, lexicon: FuzzyLexicon) -> tuple[int, int, int]:
     """How many terms the whole text uses as spelled, misspelled, and only quoted."""
     text = text or ""
     lower = text.lower()
+    if SYMBOL_BEFORE_LETTER.search(lower):
+        lower = DISGUISED.sub(lexicon.reveal, lower)
     found = lexicon.known
     words = WORD.findall(lower)
     near = [(i, d) for i, w in enumerate(words) if (d := found[w] if w in found else lexicon.distance(w)) is not None]

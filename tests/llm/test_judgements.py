@@ -42,6 +42,15 @@ def test_quoted_terms_count_apart():
     assert toxicity.hits(None, lexicon) == toxicity.hits("", lexicon) == (0, 0, 0)
 
 
+def test_digits_and_symbols_stand_for_letters():
+    lexicon = toxicity.FuzzyLexicon(toxicity.SEED_TERMS)
+    # Made-up insults.
+    for word in ("stup1d", "w0rthless", "idi0t", "1diot", "id10t", "m*ron", "l0ser", "tr@sh", "sc_m", "w0rthl3ss"):
+        assert toxicity.hits(f"You {word}, go", lexicon) == (0, 1, 0), word
+    assert toxicity.hits("idiot!moron 2trash is_scum", lexicon) == (4, 0, 0)
+    assert toxicity.hits("a1b2c3 i1234t cl0ser m00n 5th tr4ck", lexicon) == (0, 0, 0)
+
+
 def test_learned_terms_recognise_unseen_documents(spark):
     rng = random.Random(3)
     plain = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(300)]
