@@ -2,7 +2,7 @@
 
 An account name, a short password or a server address alone means little; found
 close to each other they are a usable credential. Parts are cut into scopes, bins
-as wide as the distance at which parts still belong together, and joined with the
+as wide as the gap across which parts still belong together, and joined with the
 nearest complementary parts of the neighbouring bins. That needs two positions per
 kind and bin, so documents full of candidates never yield pairs of them.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .store import written
 
-SCOPE = 200  # characters within which parts belong together
+SCOPE = 200  # characters between parts that still belong together
 # kind: pattern, group whose length counts, fewest characters of it. The first three stand alone.
 SURE = {
     "assign": (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -56,28 +56,34 @@ def find_spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), walk["spans"]).otherwise(F.array().cast(SPANS))
 
 
+def _binned(parts: DataFrame, scope: int) -> DataFrame:
+    """Each part once for every bin that it reaches into."""
+    return parts.withColumn("bin", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
+
+
 def _near(parts: DataFrame, weak: DataFrame, role: str, scope: int) -> DataFrame:
-    """The weak parts with a part of ``role`` that starts at most ``scope`` characters away.
+    """The weak parts with at most ``scope`` characters between them and a part of ``role``.
 
     Bins are ``scope`` wide: any part in the same bin is near, of the bin before only
-    the last can decide, of the bin after only the first.
+    the last end can decide, of the bin after only the first start.
     """
-    ends = (parts.where(F.col("role") == role).groupBy("id", "bin")
-            .agg(F.min("start").alias("first"), F.max("start").alias("last")))
-    seen = F.array(F.struct((F.col("bin") - 1).alias("bin"), F.col("first").alias("at")),
-                   F.struct("bin", F.lit(None).cast("int").alias("at")),
-                   F.struct((F.col("bin") + 1).alias("bin"), F.col("last").alias("at")))
+    ends = (_binned(parts.where(F.col("role") == role), scope).groupBy("id", "bin")
+            .agg(F.min("start").alias("first"), F.max("end").alias("last")))
+    none = F.lit(None).cast("int")
+    seen = F.array(F.struct((F.col("bin") - 1).alias("bin"), none.alias("before"), F.col("first").alias("after")),
+                   F.struct("bin", none.alias("before"), none.alias("after")),
+                   F.struct((F.col("bin") + 1).alias("bin"), F.col("last").alias("before"), none.alias("after")))
     around = ends.select("id", F.inline(seen))
-    near = F.col("at").isNull() | (F.abs(F.col("at") - F.col("start")) <= scope)
-    return weak.join(around, ["id", "bin"]).where(near).drop("at").distinct()
+    gap = F.coalesce(F.col("start") - F.col("before"), F.col("after") - F.col("end"), F.lit(0))
+    return _binned(weak, scope).join(around, ["id", "bin"]).where(gap <= scope).select(weak.columns).distinct()
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, base, linked): spans of sure patterns, and of weak parts whose complements are near.
 
     Spans are (start, kind, end) by start, then kind as listed in ``KINDS``, in
-    characters, end exclusive. Two parts are near when they start at most ``scope``
-    characters apart. A null text has no spans. doc_id must be a key; a row without
+    characters, end exclusive. Two parts are near when at most ``scope`` characters
+    lie between them, however long they are. A null text has no spans. doc_id must be a key; a row without
     id keeps its base spans and links nothing. Other columns are ignored.
     """
     text = F.coalesce(text_col, F.lit(""))
@@ -86,7 +92,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
         F.concat(*(find_spans(text, k) for k in WEAK)).alias("weak")), "secret-spans")
     role = F.get(F.lit([ROLE[k] for k in KINDS]), "kind")
     parts = (found.where("size(weak) > 0").select("id", F.inline(F.concat("base", "weak")))
-             .withColumns({"role": role, "bin": F.floor(F.col("start") / scope)}))
+             .withColumn("role", role))
     linked = []
     for kind, needs in NEEDS.items():
         weak = parts.where(F.col("kind") == KINDS.index(kind))

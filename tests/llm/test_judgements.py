@@ -111,6 +111,16 @@ def test_weak_parts_count_only_near_their_complements(spark):
     assert got[2] == got[3] == got[5] == got[6] == ["", ""]
 
 
+def test_long_parts_do_not_use_up_the_distance(spark):
+    # Made-up credentials; parts of all lengths, gaps around the limit, and one part inside another.
+    long = "token: " + "aB3." * 150
+    rows = [(1, long + "\nuser: alice"), (2, "user: alice\n" + long), (3, "token: abcdef/user=alice." + "x" * 900),
+            (4, "user: " + "a" * 700 + "\n" + long)]
+    rows += [(1000 * n + gap, "token: " + "k" * n + " " * gap + "user: alice") for n in (6, 190, 399, 1000) for gap in (1, 199, 200, 201, 400)]
+    got = {r.doc_id: r.linked for r in secrets.find_secrets(documents(spark, rows)).collect()}
+    assert {i for i, linked in got.items() if not linked} == {i for i in got if i > 1000 and i % 1000 in (201, 400)}
+
+
 RULES = [("com", "/", "allow"), ("bad.com", "/", "block"), ("ok.bad.com", "/", "allow"), ("net", "/x/", "block")]
 
 
