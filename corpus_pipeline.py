@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from anemo.llm import contamination, lines, packing, queries, simhash, toxicity
 from anemo.llm.store import written
 
-# Documents at least this likely to be toxic are rejected.
-REJECT_FROM = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic, unchanged."""
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, folder, docs))
-    return scored.where(F.col("toxicity") < REJECT_FROM).select(docs.columns)
+    return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,10 +5,12 @@ import glob
 import random
 import re
 
+import numpy as np
 import pytest
 from corpus import WORD, documents, texts
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from anemo.llm import archive, quality, secrets, toxicity, urls
 
 
@@ -84,6 +86,14 @@ def test_terms_that_resemble_clean_words_count_only_as_spelled(spark):
     assert lexicon.distance("apathetic") is None and lexicon.distance("pathetic") == 0 and lexicon.distance("worthles") == 1
 
 
+def test_corpus_keeps_no_document_called_toxic(spark, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(scratch + "/labels.parquet")
+    # Made-up insults; two misspelled ones score between 0.3 and 0.5.
+    docs = documents(spark, [(1, "worthles, stupidd"), (2, "a fine day")])
+    assert 0.3 <= toxicity.ToxicityModel().score(np.array([[0, 2, 0]]))[0] < 0.5
+    assert [r.doc_id for r in corpus_pipeline.reject_toxic(spark, docs, scratch).collect()] == [2]
+
+
 def test_measures_are_those_of_plain_counting(spark):
     rows = texts() + [(5000, "a b c d e f a b c d e g a b c d e"), (5001, "# one\n# one\n \n \n|x|")]
     judged = quality.judge_quality(documents(spark, rows)).collect()
