@@ -26,13 +26,12 @@ def _bits(value: Column) -> Column:
     return F.xxhash64(value).bitwiseAND(F.lit((1 << HALF) - 1))
 
 
-def _probe(keyed: DataFrame, lows: set[int], step: int) -> dict[int, list[int]]:
-    """Exact bytes in each of ``PROBES`` steps above every ``low``; brackets are aligned, so none overlap."""
-    width = step * PROBES
+def _probe(keyed: DataFrame, lows: set[int], width: int, step: int) -> dict[int, list[int]]:
+    """Exact bytes in each step of the brackets that start at ``lows``, multiples of their ``width``."""
     low = F.col("key") - F.col("key") % F.lit(width)
     counted = (keyed.withColumn("low", low).where(F.col("low").isin(*lows))
                .groupBy("low", F.expr(f"(key - low) div {step}").alias("at")).agg(F.sum("size").alias("size")))
-    found = {low: [0] * PROBES for low in lows}
+    found = {low: [0] * (width // step) for low in lows}
     for row in counted.collect():
         found[row["low"]][row["at"]] = row["size"]
     return found
@@ -48,20 +47,21 @@ def find_splitters(keyed: DataFrame, parts: int, tolerance: float = TOLERANCE) -
     splitters = dict.fromkeys(target, 0)
     # Per open splitter: where its bracket starts and the bytes below it. All steps of a round are equally wide.
     search = {i: (0, 0) for i in target if total}
-    step = (1 << 2 * HALF) // PROBES
+    width = 1 << 2 * HALF
     while search:
-        counts = _probe(keyed, {low for low, _ in search.values()}, step)
+        step = max(1, width // PROBES)
+        counts = _probe(keyed, {low for low, _ in search.values()}, width, step)
         following = {}
         for i, (low, below) in search.items():
             at = 0
-            while at < PROBES - 1 and below + counts[low][at] <= target[i]:
+            while at < width // step - 1 and below + counts[low][at] <= target[i]:
                 below += counts[low][at]
                 at += 1
             after = below + counts[low][at]
             splitters[i] = low + step * (at if target[i] - below <= after - target[i] else at + 1)
             if min(target[i] - below, after - target[i]) > tolerance * total / parts and step > 1:
                 following[i] = (low + at * step, below)
-        search, step = following, max(1, step // PROBES)
+        search, width = following, step
     return [splitters[i] for i in sorted(splitters)]
 
 
