@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SOURCE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def build_session(master: str = "local[*]", app_name: str = "anemo", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -64,3 +66,15 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     root = ensure_checkpoint_dir(spark)
     name = run_id or uuid.uuid4().hex
     return os.path.join(root.rstrip("/"), "anemo", job, name)
+
+
+def import_on_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package where the driver found it, if it is not installed there.
+
+    Call it before a job that runs Python on workers is built. Where workers do not
+    share the driver's file system, install the package on them.
+    """
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if SOURCE_ROOT not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([SOURCE_ROOT, *filter(None, known)])
