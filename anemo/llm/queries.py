@@ -11,10 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import import_on_workers, work_dir
 from ..sources.tables import table_path
 from . import archive, contamination, lines, packing, quality, resampling, secrets, shards, simhash, toxicity, urls
-from .store import import_on_workers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
