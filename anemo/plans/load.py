@@ -19,8 +19,10 @@ from ..functions.time import SOURCE_OFFSET
 from ..operators.classify import classify_messages, for_both_sinks, load_rejects, recovered_readings, stored_readings
 from ..operators.ids import assign_row_ids
 from ..operators.joins import measured
+from ..operators.ranges import outside, position_ranges
 from ..schema import POSITION_COLUMNS, REJECT_SCHEMA, FieldSpec
 from ..session import work_dir
+from ..sources.ledger import LoadLedger
 from ..sources.sinks import append_new_positions_parquet, append_parquet, folder_exists, latest_version
 from ..sources.tables import Tables
 
@@ -97,7 +99,7 @@ def recover_rejected_readings(spark: SparkSession, source: str, target: str | No
     root = target or work_dir(spark, "recover_rejected_readings")
     readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
     staging = os.path.join(root, "staging", uuid.uuid4().hex)
-    load_replay_safe(classify_messages(tables.topic_messages, spec, offset), spec, readings_path, rejects_path, staging)
+    load_replay_safe(classify_messages(tables.topic_messages, spec, offset), spec, root)
     rejects = spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)
     recovered_path = os.path.join(staging, "recovered")
     append_new_positions_parquet(recovered_readings(rejects, spec, offset), readings_path, recovered_path)
@@ -214,27 +216,41 @@ def replay_safe_load(spark: SparkSession, source: str, target: str | None = None
                      offset: str = SOURCE_OFFSET) -> DataFrame:
     """Load into a position-keyed table so that re-runs and overlapping runs add nothing twice.
 
-    Each run stages its batch and inserts only positions the target lacks; rejects
-    are keyed by position the same way.
+    Rejects are keyed by position the same way.
     """
     tables = Tables(spark, source)
     root = target or work_dir(spark, "replay_safe_load")
-    readings_path, rejects_path = os.path.join(root, "readings"), os.path.join(root, "rejects")
-    classified = classify_messages(tables.topic_messages, tables.spec, offset)
-    load_replay_safe(classified, tables.spec, readings_path, rejects_path, os.path.join(root, "staging", uuid.uuid4().hex))
-    return _read_back(spark, readings_path, tables.spec)
+    load_replay_safe(classify_messages(tables.topic_messages, tables.spec, offset), tables.spec, root)
+    return _read_back(spark, os.path.join(root, "readings"), tables.spec)
 
 
-def load_replay_safe(classified: DataFrame, spec: FieldSpec, readings_path: str, rejects_path: str,
-                     staging: str) -> None:
-    """Replay-safe append of one classified batch to the readings and rejects sinks."""
-    classified = for_both_sinks(classified, spec).persist(StorageLevel.MEMORY_AND_DISK)
+def load_replay_safe(classified: DataFrame, spec: FieldSpec, root: str) -> None:
+    """Store one classified batch in ``readings`` and ``rejects`` under ``root``, each position once.
+
+    The batch is compared with the ranges of positions loaded so far, not with the
+    stored rows (see ``LoadLedger``); a load that failed midway is completed by
+    repeating it.
+    """
+    ledger = load_ledger(classified.sparkSession, root)
+    loaded = measured(ledger.loaded())
+    store_noted(outside(for_both_sinks(classified, spec), loaded), spec, ledger, loaded)
+
+
+def load_ledger(spark: SparkSession, root: str) -> LoadLedger:
+    """The ledger of the ``readings`` and ``rejects`` under ``root``."""
+    return LoadLedger(spark, os.path.join(root, "loaded"), [os.path.join(root, name) for name in ("readings", "rejects")])
+
+
+def store_noted(new: DataFrame, spec: FieldSpec, ledger: LoadLedger, loaded: DataFrame) -> None:
+    """Store classified rows that neither table holds, between two entries in the ledger."""
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new_positions_parquet(stored_readings(classified, spec), readings_path,
-                                     os.path.join(staging, "readings"))
-        append_new_positions_parquet(load_rejects(classified), rejects_path, os.path.join(staging, "rejects"))
+        version = ledger.begin(loaded, position_ranges(new))
+        for rows, sink in zip((stored_readings(new, spec), load_rejects(new)), ledger.sinks):
+            append_parquet(rows.dropDuplicates(POSITION_COLUMNS), sink)
+        ledger.finish(version)
     finally:
-        classified.unpersist()
+        new.unpersist()
 
 
 def append_with_row_ids(spark: SparkSession, source: str, target: str | None = None,
