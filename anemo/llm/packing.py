@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..operators.ids import dense_numbering
 from .store import written
@@ -29,6 +31,8 @@ CAPACITY = 2048
 END_ID = 1
 # How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken gives up on longer runs of white space; such texts take the slower library.
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 ROWS_PER_BUCKET = 1 << 20
 
@@ -46,13 +50,24 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a whole text, special tokens not added."""
+    if LONG_SPACE.search(text):
+        return _load_tokenizer(path).encode(text, add_special_tokens=False).ids
+    return load_encoding(path).encode(text, allowed_special="all")
+
+
 def _cut(tokenizer: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         for batch in batches:
             rows, kept = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py(), allowed_special="all"), END_ID], dtype="<u4")
+                ids = np.array([*token_ids(text.as_py(), tokenizer), END_ID], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

@@ -109,12 +109,13 @@ def _posterior(votes: list[Column], model: dict) -> Column:
     return 1 / (1 + F.exp(-reduce(add, odds, F.lit(log(model["good"] / (1 - model["good"]))))))
 
 
-def estimate_accuracies(votes: DataFrame, columns: list[str], rounds: int = 50, tolerance: float = 1e-4) -> dict:
+def estimate_accuracies(votes: DataFrame, columns: list[str], rounds: int = 2000, tolerance: float = 1e-4) -> dict:
     """Share of good documents and, per rule, how often it is right on good and on bad ones.
 
     The start says what a rule is: it seldom complains about a good document and
     catches only its own kind of bad ones. Twenty imagined documents per rule that
     behave like that keep every estimate inside (0, 1) and the two classes apart.
+    Estimates that still move after ``rounds`` rounds are an error, not a result.
     """
     patterns = written(votes.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")), "quality-votes").coalesce(1)
     model = {"good": 0.8, "accuracy": [(ON_GOOD, ON_BAD)] * len(columns)}
@@ -132,8 +133,8 @@ def estimate_accuracies(votes: DataFrame, columns: list[str], rounds: int = 50,
         moved = max(abs(a - b) for new, old in zip(after["accuracy"], model["accuracy"]) for a, b in zip(new, old))
         model = after
         if moved < tolerance:
-            break
-    return model
+            return model
+    raise RuntimeError(f"the rules' accuracies still move by {moved:.2g} after {rounds} rounds")
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

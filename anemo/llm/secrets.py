@@ -9,6 +9,7 @@ kind and bin, so documents full of candidates never yield pairs of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,15 @@ KINDS = [*SURE, *WEAK]
 ROLE = {"assign": "secret", "hex": "secret", "credential": "secret", "access": "name", "account": "name", "endpoint": "place"}
 # A weak part is reported when all of these roles are near it.
 NEEDS = {"account": ("secret",), "credential": ("name",), "endpoint": ("name", "secret")}
+GROUP = 64  # matches whose positions are added up in one go
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used inside."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def find_spans(text: Column, kind: str) -> Column:
     """All non-overlapping matches of a kind from the left, as (start, kind, end) in characters.
 
@@ -47,13 +54,26 @@ def find_spans(text: Column, kind: str) -> Column:
     matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     counted = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length) if group else matches
     parts = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), counted.alias("counted"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    walk = F.aggregate(parts, nothing, lambda seen, p: F.struct(
-        (seen["at"] + p["gap"] + p["match"]).alias("at"),
-        F.when(p["counted"] >= least, F.concat(seen["spans"], F.array(F.struct(
-            (seen["at"] + p["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-            (seen["at"] + p["gap"] + p["match"]).alias("end"))))).otherwise(seen["spans"]).alias("spans")))
-    return F.when(text.rlike(pattern), walk["spans"]).otherwise(F.array().cast(SPANS))
+
+    def spans(group: Column, at: Column) -> Column:
+        nothing = F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(group, nothing, lambda seen, p: F.struct(
+            (seen["at"] + p["gap"] + p["match"]).alias("at"),
+            F.when(p["counted"] >= least, F.concat(seen["spans"], F.array(F.struct(
+                (seen["at"] + p["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+                (seen["at"] + p["gap"] + p["match"]).alias("end"))))).otherwise(seen["spans"]).alias("spans")),
+            lambda seen: seen["spans"])
+
+    def placed(groups: Column) -> Column:
+        lengths = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda n, p: n + p["gap"] + p["match"]))
+        begins = F.aggregate(lengths, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
+        return F.flatten(F.zip_with(groups, F.slice(begins, F.lit(1), F.size(groups)), spans))
+
+    # Positions are added up group by group: a list that grows match by match is copied each time.
+    groups = _once(parts, lambda all_parts: F.transform(
+        F.sequence(F.lit(0), F.size(all_parts), F.lit(GROUP)), lambda i: F.slice(all_parts, i + 1, GROUP)))
+    walk = _once(groups, placed)
+    return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(SPANS))
 
 
 def _binned(parts: DataFrame, scope: int) -> DataFrame:

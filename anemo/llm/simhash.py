@@ -143,8 +143,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_c
                      .withColumnRenamed(id_col, "doc").withColumn("doc", F.col("doc").cast("long")), "simhash")
     distinct = written(marked.dropna().groupBy("fingerprint").agg(F.min("doc").alias("rep"), F.count(F.lit(1)).alias("n")),
                        "simhash-distinct")
-    links = (_meetings(distinct, max_bits, tile_rows).groupBy("low", "high", "row", "column")
-             .applyInPandas(_links(max_bits), "src long, dst long"))
+    # Written, as finding components reads the links more than once.
+    links = written(_meetings(distinct, max_bits, tile_rows).groupBy("low", "high", "row", "column")
+                    .applyInPandas(_links(max_bits), "src long, dst long"), "simhash-links")
     grouped = connected_components(links)
     classes = (distinct.join(grouped, distinct["rep"] == grouped["node"], "left")
                .where("n > 1 or component is not null")

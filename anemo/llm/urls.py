@@ -14,9 +14,9 @@ from .components import connected_components
 from .store import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# One tag each; the address is taken from the tag found.
-CANONICAL_TAG = r"(?i)<link\s[^>]*?rel\s*=\s*[\"']?canonical[\"'\s/>][^>]*"
-REFRESH_TAG = r"(?i)<meta\s[^>]*?http-equiv\s*=\s*[\"']?refresh[\"'\s/>][^>]*"
+# One tag each; the address is taken from the tag found. A tag ends at the next one, so unclosed tags are read once.
+CANONICAL_TAG = r"(?i)<link\s[^<>]*?rel\s*=\s*[\"']?canonical[\"'\s/>][^<>]*+"
+REFRESH_TAG = r"(?i)<meta\s[^<>]*?http-equiv\s*=\s*[\"']?refresh[\"'\s/>][^<>]*+"
 HREF = r"(?i)\shref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_URL = r"(?i)url\s*=\s*[\"']?([^\"'\s>]+)"
 
