@@ -14,16 +14,22 @@ from anemo.llm import contamination, lines, packing, queries, simhash, toxicity
 from anemo.llm.store import written
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, beside its id and text: operators may then add columns of any name."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic, unchanged."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, folder, docs))
-    return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select(docs.columns)
+    scored = toxicity.score_toxicity(_whole(docs), queries.toxicity_model(spark, folder, docs))
+    return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that an earlier document holds; ``n_chars`` follows the text."""
-    kept = lines.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = lines.drop_repeated_lines(_whole(docs))
+    changed = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return kept.select(changed.alias("document")).select("document.*").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
