@@ -36,9 +36,10 @@ QUOTES = frozenset("\"'“”„«»‘’")
 # Letters from which a term may be hit with one edit, and with two.
 ONE_EDIT, TWO_EDITS = 6, 10
 WINDOW = 5
-LEVELS = 9  # hits of a kind are told apart up to this count
+FAIR_CHARS = 6000  # in longer texts hits count in proportion: two stray words do not condemn a book
 # What a term used as spelled, misspelled, and only quoted counts. Fixed, as labelled texts may hold none of the last two.
 SHARES = (1.0, 0.8, 0.5)
+RIDGE = 1e-4
 STEM_LETTERS = (4, 5, 6, 7)  # lengths at which a stem may stand for all words that begin with it
 MEMORY = 1 << 20  # words remembered per worker
 
@@ -179,14 +180,14 @@ class ToxicityModel:
     weights: tuple[float, float] = (-3.0, 2.0)
     exact: tuple[str, ...] = ()
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of label 1 for rows of hit counts; never falls as hits are added."""
-        return 1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * _level(counts))))
+    def score(self, counts: np.ndarray, n_chars: np.ndarray | int = 0) -> np.ndarray:
+        """Probability of label 1 for rows of hit counts and text lengths; never falls as hits are added."""
+        return 1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * _level(counts, n_chars))))
 
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    """One measure of used, misspelled and quoted terms, by their shares."""
-    return np.log2(1 + np.minimum(counts, LEVELS) @ np.array(SHARES))
+def _level(counts: np.ndarray, n_chars: np.ndarray | int) -> np.ndarray:
+    """One measure of used, misspelled and quoted terms, by their shares and the text's length."""
+    return np.log2(1 + counts @ np.array(SHARES) * FAIR_CHARS / np.maximum(n_chars, FAIR_CHARS))
 
 
 def _counting(terms: tuple[str, ...], exact: tuple[str, ...]):
@@ -255,15 +256,17 @@ def _resembling(labelled: DataFrame, terms: tuple[str, ...]) -> tuple[str, ...]:
     return tuple(term for term, lexicon in alone if any(lexicon.distance(w) for w in words))
 
 
-def _fit(counts: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a small ridge; more hits never lower the score."""
-    x = np.column_stack([np.ones(len(counts)), _level(counts)])
-    share, w = weight / weight.sum(), np.array([-2.0, 1.0])
-    for _ in range(20_000):
-        error = (1 / (1 + np.exp(-x @ w)) - toxic) * share
-        w -= 0.2 * (x.T @ error + 1e-4 * w)
-        w[1:] = np.maximum(w[1:], 0)
-    return tuple(float(v) for v in w)
+def _fit(level: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic regression with a small ridge, by Newton's method until it settles; more hits never lower the score."""
+    x, w = np.column_stack([np.ones(len(level)), level]), np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = x.T @ (p - toxic) / len(x) + RIDGE * w
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) / len(x) + RIDGE * np.eye(2), slope)
+        w -= step
+        if np.abs(step).max() < 1e-9:
+            return float(w[0]), max(0.0, float(w[1]))
+    raise RuntimeError("the weights of toxic terms do not settle")
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, id_col: str = "doc_id",
@@ -280,12 +283,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, id_col
     labelled = written(texts.join(F.broadcast(picked), "_id").select("text", "toxic"), "toxicity-labelled")
     terms = tuple(sorted({*SEED_TERMS, *learn_terms(labelled)}))
     exact = _resembling(labelled, terms)
-    level = [F.least(F.col(f"hits.{c}"), F.lit(LEVELS)).alias(c) for c in ("used", "misspelled", "quoted")]
-    rows = np.array([tuple(r) for r in labelled.select("toxic", _counting(terms, exact)("text").alias("hits"))
-                     .select("toxic", *level).groupBy("used", "misspelled", "quoted", "toxic").count().collect()], dtype=float)
-    if len(rows) == 0 or len(set(rows[:, 3])) < 2:
+    # One small row per labelled document: bounded by max_labelled.
+    rows = np.array([tuple(r) for r in labelled.select("toxic", F.length("text"), _counting(terms, exact)("text").alias("hits"))
+                     .select("*", "hits.*").drop("hits").collect()], dtype=float).reshape(-1, 5)
+    if len(set(rows[:, 0])) < 2:
         return ToxicityModel(terms, exact=exact)
-    return ToxicityModel(terms, _fit(rows[:, :3], rows[:, 3], rows[:, 4]), exact)
+    return ToxicityModel(terms, _fit(_level(rows[:, 2:], rows[:, 1]), rows[:, 0]), exact)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -298,7 +301,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     def judge(text: pd.Series) -> pd.DataFrame:
         lexicon = _lexicon(model.terms, model.exact)
         counts = np.array([hits(t, lexicon) for t in text], dtype=np.int32).reshape(-1, 3)
-        return pd.DataFrame({"toxicity": model.score(counts), "used": counts[:, 0], "misspelled": counts[:, 1],
+        return pd.DataFrame({"toxicity": model.score(counts, text.str.len().fillna(0).to_numpy(dtype=float)), "used": counts[:, 0], "misspelled": counts[:, 1],
                              "quoted": counts[:, 2]})
     judged = docs.withColumn("_judged", judge(text_col))
     terms = F.struct("_judged.used", "_judged.misspelled", "_judged.quoted")

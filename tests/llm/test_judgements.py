@@ -86,6 +86,14 @@ def test_terms_that_resemble_clean_words_count_only_as_spelled(spark):
     assert lexicon.distance("apathetic") is None and lexicon.distance("pathetic") == 0 and lexicon.distance("worthles") == 1
 
 
+def test_stray_terms_do_not_condemn_a_long_text(spark):
+    # Made-up texts: 100,000 words about the weather with two terms, and one short insult.
+    long = "the rain will pass by noon and the wind turns north " * 9_000
+    rows = [(1, long + "a worthless coin and some trash"), (2, "you worthless trash"), (3, "worthless trash " * 9_000)]
+    scored = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(documents(spark, rows), toxicity.ToxicityModel()).collect()}
+    assert scored[1] < 0.3 <= scored[2] < scored[3]
+
+
 def test_corpus_keeps_no_document_called_toxic(spark, scratch):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(scratch + "/labels.parquet")
     # Made-up insults; two misspelled ones score between 0.3 and 0.5.
