@@ -21,6 +21,7 @@ from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.sinks import folder_exists
 from ..sources.tables import Tables
 from .load import group_positions
+from .reader_delay import reader_groups
 
 
 def inspect_topic(spark: SparkSession, source: str) -> DataFrame:
@@ -72,25 +73,25 @@ def duplicate_payloads(spark: SparkSession, source: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, source: str) -> DataFrame:
     """Per reader group and partition: committed position, end offset and messages still to read.
 
-    Per-partition tables (messages per partition, positions per group) are small:
-    messages are joined with the positions on (topic, partition), counted where at
-    or above the position, and the count is aggregated map-side.
+    Each message is counted once, by how many of its partition's committed positions it
+    has reached; what a group has yet to read is the sum from its own position on.
     """
     tables = Tables(spark, source)
-    m = tables.topic_messages.select("topic", "partition", "offset")
+    where = ["topic", "partition"]
     positions = measured(group_positions(tables.committed_offsets))
-    parts = m.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
-                                                F.count(F.lit(1)).alias("_all"))
-    groups = tables.committed_offsets.select("group_id").distinct()
-    # The report is by definition every group against every partition; both sides
-    # are aggregates (a handful of groups, one row per partition).
-    pairs = groups.crossJoin(parts).join(positions, ["group_id", "topic", "partition"], "left")
-    committed = positions.join(m, ["topic", "partition"]).filter(F.col("offset") >= F.col("position"))
-    above = committed.groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_above"))
-    out = pairs.join(above, ["group_id", "topic", "partition"], "left")
-    lag = F.when(F.col("position").isNull(), F.col("_all")).otherwise(F.coalesce("_above", F.lit(0)))
-    return out.select("group_id", "topic", "partition", "position", "end_offset",
-                      lag.cast("long").alias("lag_messages"))
+    # One row per topic partition, with a position per reader group at most.
+    marks = F.broadcast(positions.groupBy(*where).agg(F.sort_array(F.collect_set("position")).alias("_marks")))
+    reached = F.coalesce(F.size(F.filter("_marks", lambda mark: mark <= F.col("offset"))), F.lit(0))
+    counted = measured(tables.topic_messages.select(*where, "offset").join(marks, where, "left")
+                       .groupBy(*where, reached.alias("_reached"))
+                       .agg(F.count(F.lit(1)).alias("_messages"), (F.max("offset") + 1).alias("_end")))
+    groups = F.explode(F.array(*map(F.lit, reader_groups(tables.committed_offsets))).cast("array<string>"))
+    rows = (counted.select(groups.alias("group_id"), "*").join(positions, ["group_id", *where], "left")
+            .join(marks, where, "left"))
+    unread = F.col("position").isNull() | (F.col("_reached") >= F.array_position("_marks", F.col("position")))
+    return rows.groupBy("group_id", *where, "position").agg(
+        F.max("_end").alias("end_offset"),
+        F.coalesce(F.sum(F.when(unread, F.col("_messages"))), F.lit(0)).cast("long").alias("lag_messages"))
 
 
 def offset_resets(spark: SparkSession, source: str) -> DataFrame:
