@@ -6,9 +6,10 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..schema import FieldSpec
-from .sinks import folder_exists
+from .sinks import folder_exists, is_single_file
 
 TURBINE_LOG = "turbine_log"
 TOPIC_MESSAGES = "topic_messages"
@@ -21,6 +22,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a Parquet table that grows by new files.
+
+    A single file is streamed through its folder with a file-name filter, since
+    the file source watches folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_single_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 class Tables:
     """Lazy access to the ingestion tables kept in one folder.
 
