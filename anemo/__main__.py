@@ -12,10 +12,12 @@ import argparse
 import inspect
 import sys
 
-from .plans import exports, load, publish, table_reports, topic_reports
-from .streaming import ingest
+from .plans import (condition, curation, exports, hourly_table, imports, load, power_reports, power_summaries, publish,
+                    reader_delay, table_reports, topic_reports)
+from .streaming import alarms, ingest
 
-_MODULES = (publish, load, topic_reports, table_reports, exports, ingest)
+_MODULES = (publish, load, topic_reports, table_reports, power_reports, power_summaries, reader_delay, hourly_table,
+            condition, curation, imports, exports, ingest, alarms)
 
 
 def jobs() -> dict:

@@ -29,7 +29,7 @@ PARTS = ("turbine_id string, hour_start timestamp, readings bigint, n_power bigi
          "max_power double, n_wind bigint, sum_wind double, max_gear_temp double")
 
 
-def _parts(readings: DataFrame) -> DataFrame:
+def hourly_parts(readings: DataFrame) -> DataFrame:
     """Mergeable statistics per turbine and UTC hour."""
     power, wind = usable("power"), usable("wind_speed")
     rows = readings.where(F.col("turbine_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -39,7 +39,7 @@ def _parts(readings: DataFrame) -> DataFrame:
         F.sum(wind).alias("sum_wind"), F.max(usable("gear_temp")).alias("max_gear_temp"))
 
 
-def _merged(parts: DataFrame) -> DataFrame:
+def merged_parts(parts: DataFrame) -> DataFrame:
     how = {"min_power": F.min, "max_power": F.max, "max_gear_temp": F.max}
     return parts.groupBy(*KEY).agg(*(how.get(c, F.sum)(c).alias(c) for c in parts.columns if c not in KEY))
 
@@ -74,7 +74,7 @@ def _days(spark: SparkSession, version: str | None) -> dict:
 
 def start_hourly_table(readings: DataFrame, root: str) -> None:
     """Write the first version under ``root`` from readings that carry no position."""
-    _write_version(_parts(readings), _versions(readings.sparkSession, root)[1], {})
+    _write_version(hourly_parts(readings), _versions(readings.sparkSession, root)[1], {})
 
 
 def add_to_hourly_table(readings: DataFrame, root: str) -> None:
@@ -91,22 +91,26 @@ def add_to_hourly_table(readings: DataFrame, root: str) -> None:
     new.write.parquet(f"{following}/read")
     new = spark.read.parquet(f"{following}/read")
     union(counted, position_ranges(new)).coalesce(1).write.parquet(f"{following}/counted")
-    _parts(new).write.parquet(f"{following}/added")
+    hourly_parts(new).write.parquet(f"{following}/added")
     added = spark.read.parquet(f"{following}/added")
     days = _days(spark, done)
     changed = {r.day for r in added.select(F.date_format("hour_start", "yyyy-MM-dd").alias("day")).distinct().collect()}
     before = _read_days(spark, root, {day: version for day, version in days.items() if day in changed})
-    _write_version(_merged(before.unionByName(added)), following, days)
+    _write_version(merged_parts(before.unionByName(added)), following, days)
 
 
-def hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version, with means."""
-    table = _read_days(spark, root, _days(spark, _versions(spark, root)[0]))
-    return table.select(
+def with_means(parts: DataFrame) -> DataFrame:
+    """Hourly statistics with means in place of sums."""
+    return parts.select(
         *KEY, "readings", (F.col("sum_power") / F.nullif("n_power", F.lit(0))).alias("avg_power"), "min_power", "max_power",
         (F.col("sum_wind") / F.nullif("n_wind", F.lit(0))).alias("avg_wind_speed"), "max_gear_temp")
 
 
+def hourly_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version, with means."""
+    return with_means(_read_days(spark, root, _days(spark, _versions(spark, root)[0])))
+
+
 def refresh_hourly_stats(spark: SparkSession, source: str, target: str | None = None,
                          offset: str = SOURCE_OFFSET) -> DataFrame:
     """Hourly statistics of the stored readings, brought up to date with the topic's.
