@@ -15,16 +15,20 @@ from .power_reports import in_range
 STATE_MEASURES = ("wind_speed", "power", "blade_pitch_angle")
 
 
-def name_states(centres: list[list[float]]) -> list[str]:
-    """Names for four cluster centres of scaled (wind speed, power, pitch).
+def name_states(centres: list[tuple[float, float]]) -> list[str]:
+    """Names for cluster centres of (wind speed, power); several may share one, and a name may be missing.
 
-    Curtailed is the state that produces least for its wind while its blades are turned
-    out of it; the others are idle, partial load and full load by their power.
+    A state is curtailed if another produces clearly more in weaker wind. The others are
+    idle, partial load or full load by their share of the most powerful state.
     """
-    curtailed = max(range(len(centres)), key=lambda i: centres[i][0] - centres[i][1] + centres[i][2])
-    by_power = sorted((i for i in range(len(centres)) if i != curtailed), key=lambda i: centres[i][1])
-    names = dict(zip(by_power, ("idle", "partial load", "full load"))) | {curtailed: "curtailed"}
-    return [names[i] for i in range(len(centres))]
+    top = max(power for _, power in centres)
+
+    def name(wind: float, power: float) -> str:
+        if any(other_wind <= wind and other - power > top / 10 for other_wind, other in centres):
+            return "curtailed"
+        return "idle" if power <= top / 5 else "full load" if power >= top * 4 / 5 else "partial load"
+
+    return [name(*centre) for centre in centres]
 
 
 def operating_states(readings: DataFrame, seed: int = 1) -> DataFrame:
@@ -38,9 +42,8 @@ def operating_states(readings: DataFrame, seed: int = 1) -> DataFrame:
     scaled = [((F.col(c) - spread[f"{c}_mean"]) / (spread[c] or 1.0)).alias(f"_{c}") for c in STATE_MEASURES]
     points = VectorAssembler(inputCols=[f"_{c}" for c in STATE_MEASURES], outputCol="_point").transform(readings.select("*", *scaled))
     model = KMeans(k=4, seed=seed, initSteps=5, maxIter=100, featuresCol="_point", predictionCol="_cluster").fit(points.select("_point"))
-    centres = [list(map(float, centre)) for centre in model.clusterCenters()]
-    if len(centres) < 4:
-        raise ValueError("four operating states need at least four different readings")
+    centres = [tuple(float(at) * (spread[c] or 1.0) + spread[f"{c}_mean"] for at, c in zip(centre, STATE_MEASURES[:2]))
+               for centre in model.clusterCenters()]
     names = F.array(*map(F.lit, name_states(centres)))
     return model.transform(points).select(*readings.columns, F.get(names, F.col("_cluster")).alias("state"))
 

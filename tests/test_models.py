@@ -17,6 +17,10 @@ def test_planted_states_are_found_and_stay_the_same(spark):
     assert first == again == {i: state for i, state, *_ in rows}
 
 
+def test_strong_wind_at_full_power_is_not_curtailed():
+    assert models.name_states([(6, 200), (11, 970), (15, 1430), (20, 1470)]) == ["idle", "partial load", "full load", "full load"]
+
+
 def test_forecasts_beat_the_last_hour_on_held_out_hours(spark):
     rng = random.Random(7)
     rows = []
