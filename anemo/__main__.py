@@ -12,12 +12,12 @@ import argparse
 import inspect
 import sys
 
-from .plans import (condition, curation, exports, hourly_table, imports, load, models, power_reports, power_summaries,
+from .plans import (anomalies, condition, curation, exports, hourly_table, imports, load, models, power_reports, power_summaries,
                     publish, reader_delay, table_reports, topic_reports)
 from .streaming import alarms, ingest
 
 _MODULES = (publish, load, topic_reports, table_reports, power_reports, power_summaries, reader_delay, hourly_table,
-            condition, curation, models, imports, exports, ingest, alarms)
+            anomalies, condition, curation, models, imports, exports, ingest, alarms)
 
 
 def jobs() -> dict:
