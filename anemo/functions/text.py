@@ -70,20 +70,6 @@ def probe_parse(wrapped: Column) -> Column:
     return F.from_json(wrapped, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
 
 
-def json_probe(text: Column | str) -> Column:
-    """Parse ``[<text>,"<hash of text>"]`` as an array of strings.
-
-    Spark's JSON reader stops after the first complete value and ignores what
-    follows, so it accepts ``{"a":1} x``. Wrapping the text in an array with a
-    hash of the text as the last element proves that the reader consumed exactly
-    one value: any trailing text breaks the array or shifts the hash. The result
-    is a struct of the parsed array and the hash; see ``probe_ok`` and
-    ``probe_canonical``. ``probe_columns`` computes the same in steps.
-    """
-    digest = probe_digest(text)
-    return F.struct(probe_parse(probe_input(text, digest)).alias("items"), digest.alias("digest"))
-
-
 def probe_canonical(probe: Column) -> Column:
     """The probed value as the reader re-serializes it (objects compact, bare NaN quoted)."""
     return F.element_at(probe["items"], 1)

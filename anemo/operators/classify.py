@@ -25,7 +25,12 @@ _INTERNAL = ("_text", "_probe", "_is_json", "_is_object", "_raw", "_bad_number",
 
 
 def with_probe(df: DataFrame, text: str, name: str = "_probe") -> DataFrame:
-    """Add the JSON probe of column ``text`` (see ``json_probe``), parsing once per row.
+    """Add the JSON probe of column ``text``: ``[<text>,"<hash of text>"]`` parsed as an array of strings.
+
+    Spark's JSON reader stops after the first complete value and ignores what
+    follows, so it accepts ``{"a":1} x``. The hash coming back as the second and last
+    element proves that the reader consumed exactly one value: any trailing text
+    breaks the array or shifts the hash. ``probe_is_json`` reads the result.
 
     The hash and the wrapped text are computed in a generated-code projection;
     only the parse itself sits behind the one-row generator.
@@ -171,7 +176,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Give every log line its publish outcome: blank, invalid_json or published.
 
     Adds ``had_padding`` (cleaning changed the line), ``clean`` (the stripped
-    text) and ``value`` (the re-serialized JSON text, set for published lines).
+    text) and ``value`` (the same text, set for published lines).
     """
     df = lines.withColumn("clean", strip_line("line"))
     df = with_parsed_object(df, "clean", T.StructType([])).drop("_is_object", "_raw")

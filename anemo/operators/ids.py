@@ -47,29 +47,3 @@ def assign_row_ids(readings: DataFrame, start: Column | int, bucket_rows: int =
     df = readings.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_rows)))
     out = dense_numbering(df, [], ["topic", "partition", "_bucket"], ["offset"], start, name)
     return out.drop("_bucket")
-
-
-def append_offsets(values: DataFrame, existing: DataFrame | None, topic: str, partitions: int | None) -> DataFrame:
-    """Envelope rows for values appended to a topic stand-in.
-
-    Rows are spread over ``partitions`` topic partitions by a hash of their scan
-    position; offsets continue each partition's highest existing offset. The scan
-    position is pinned by a reliable checkpoint so a retried task cannot renumber.
-    """
-    if partitions is None:
-        partitions = existing.select("partition").distinct().count() if existing is not None else 0
-        partitions = partitions or max(1, values.rdd.getNumPartitions())
-    pinned = values.withColumn("_seq", F.monotonically_increasing_id()).checkpoint()
-    df = (pinned.withColumn("topic", F.lit(topic))
-          .withColumn("partition", F.pmod(F.xxhash64("_seq"), F.lit(partitions)).cast("int"))
-          .withColumn("_split", F.shiftright("_seq", 33)))
-    if existing is not None:
-        ends = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_start"))
-        df = df.join(ends, ["topic", "partition"], "left")
-    else:
-        df = df.withColumn("_start", F.lit(None).cast("long"))
-    df = df.withColumn("_start", F.coalesce("_start", F.lit(0).cast("long")))
-    out = dense_numbering(df, ["topic", "partition"], ["_split"], ["_seq"], F.col("_start"), "offset")
-    return out.select(
-        F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))

@@ -13,7 +13,7 @@ from ..functions.encode import csv_quoted, export_line, wire_record
 from ..functions.time import SOURCE_OFFSET, local_date
 from ..session import work_dir
 from ..sources.tables import Tables
-from ..sources.topic import append_topic_table
+from ..sources.topic import append_outbox
 
 
 def _kinds(df: DataFrame) -> list[tuple[str, str]]:
@@ -96,14 +96,14 @@ def republish_table_to_topic(spark: SparkSession, source: str, out_dir: str | No
                              offset: str = SOURCE_OFFSET) -> DataFrame:
     """Replay the readings table onto the topic, one keyless message per row.
 
-    Messages go to a topic stand-in folder; the messages per partition that
-    reached it are written beside it as ``partition_counts``.
+    Messages wait in an outbox folder, ``topic``; how many there are for each partition
+    is written beside it as ``partition_counts``.
     """
     tables = Tables(spark, source)
     records = tables.stored_readings.select("id", wire_record(tables.spec, offset).alias("value"))
     root = out_dir or work_dir(spark, "republish_table_to_topic")
     topic_path = os.path.join(root, "topic")
-    append_topic_table(records, topic_path)
+    append_outbox(records, topic_path)
     topic = spark.read.parquet(topic_path)
     topic.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages")).write.mode(
         "overwrite").parquet(os.path.join(root, "partition_counts"))

@@ -25,6 +25,7 @@ from ..session import work_dir
 from ..sources.ledger import LoadLedger
 from ..sources.sinks import append_new_positions_parquet, append_parquet, folder_exists, latest_version
 from ..sources.tables import Tables
+from ..sources.topic import within_ranges
 
 
 def _sink_dirs(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
@@ -167,7 +168,7 @@ def bounded_topic_read(spark: SparkSession, source: str, group: str = "readings-
         F.coalesce(F.min(picked), after).alias("start_offset"), F.coalesce(F.max(picked) + 1, after).alias("end_offset"),
         F.count(picked).alias("selected_messages")))
     inside = (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
-    read = (messages.select("topic", "partition", "offset").join(ranges, ["topic", "partition"]).filter(inside)
+    read = (messages.select("topic", "partition", "offset").where(within_ranges(ranges)).join(ranges, ["topic", "partition"]).filter(inside)
             .groupBy("selection", "topic", "partition").agg(F.count(F.lit(1)).alias("_read")))
     return ranges.join(read, ["selection", "topic", "partition"], "left").select(
         "selection", "topic", "partition", "start_offset", "end_offset", "selected_messages",

@@ -147,18 +147,9 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType(), True),
 ])
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("group_id", T.StringType(), True),
-    T.StructField("topic", T.StringType(), True),
-    T.StructField("partition", T.IntegerType(), True),
-    T.StructField("committed_offset", T.LongType(), True),
-    T.StructField("committed_at", T.TimestampType(), True),
-])
-
 # Load outcomes in the order they are tested; the first that applies wins.
 LOAD_OUTCOMES = ("null_payload", "invalid_utf8", "invalid_json", "not_an_object",
                  "bad_number", "bad_timestamp", "stored")
-PUBLISH_OUTCOMES = ("blank", "invalid_json", "published")
 
 
 def stored_schema(spec: FieldSpec) -> T.StructType:

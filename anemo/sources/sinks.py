@@ -62,12 +62,6 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if folder_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 batch_size: int = 10_000, num_partitions: int | None = None) -> None:
     """Insert rows into an existing SQL table, one transaction per Spark partition.

@@ -11,6 +11,7 @@ import python_rules as R
 from anemo.operators.classify import classify_messages
 from anemo.plans import exports, publish, topic_reports
 from anemo.sources.tables import Tables
+from anemo.sources.topic import read_topic_table
 from compare import assert_same_rows, rows_of
 
 
@@ -42,9 +43,10 @@ def test_publish_writes_messages_rejects_and_counts(spark, odd, scratch):
     assert counts == {k: v for k, v in statuses.items() if v}
     topic = spark.read.parquet(os.path.join(scratch, "topic"))
     assert topic.count() == statuses["published"]
-    assert topic.select("partition", "offset").distinct().count() == topic.count()
+    assert topic.columns == ["key", "value", "topic", "partition"]  # what Spark's Kafka sink takes
+    assert sorted(bytes(r.value).decode() for r in topic.collect()) == sorted(r.value for r in sent.collect())
     assert topic.filter(F.col("key").isNotNull()).count() == 0
-    outcomes = classify_messages(topic, Tables(spark, odd).spec).groupBy("outcome").count().collect()
+    outcomes = classify_messages(read_topic_table(spark, os.path.join(scratch, "topic")), Tables(spark, odd).spec).groupBy("outcome").count().collect()
     assert "invalid_json" not in {r.outcome for r in outcomes}
 
 

@@ -5,6 +5,7 @@ import os
 from anemo.plans import load
 from anemo.sources.log import append_log_lines, read_log_files
 from anemo.sources.sinks import append_jdbc, append_new_positions_jdbc
+from anemo.sources.topic import within_ranges
 from anemo.operators.classify import classify_lines_for_load
 from anemo.schema import FieldSpec
 
@@ -104,3 +105,16 @@ def test_log_files_written_from_the_table_read_back_line_for_line(spark, odd, sc
         # The text reader drops a byte-order mark at the start of a file.
         expected = line.lstrip("﻿") if k[1] == 1 else line
         assert got[k] == expected, k
+
+
+def test_offset_ranges_reach_the_scan(spark, scratch):
+    messages = spark.range(1000).selectExpr("'a' as topic", "cast(id % 10 as int) as partition", "id as offset")
+    messages.write.parquet(f"{scratch}/messages")
+    ranges = spark.createDataFrame([("a", p, 100 * p, 100 * p + 50) for p in range(1, 10)] + [("a", 0, 7, 7)],
+                                   "topic string, partition int, start_offset long, end_offset long")
+    read = spark.read.parquet(f"{scratch}/messages").where(within_ranges(ranges))
+    assert {(r.partition, r.offset) for r in read.collect()} == {
+        (n % 10, n) for n in range(1000) if n % 10 and 100 * (n % 10) <= n < 100 * (n % 10) + 50}
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "Or(And(And(EqualTo(partition,1),GreaterThanOrEqual(" in plan  # as the scan gets it
+    assert spark.range(3).where(within_ranges(ranges.limit(0))).count() == 0
